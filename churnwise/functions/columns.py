@@ -41,7 +41,7 @@ def safe_ratio(num: Column, den: Column, zero: float | None = 0.0) -> Column:
     A NULL numerator over a non-zero denominator stays NULL.
     """
     fallback = F.lit(zero).cast("double") if zero is not None else F.lit(None).cast("double")
-    return F.when((den.isNull()) | (den == 0), fallback).otherwise(num / den)
+    return F.when(den.isNull() | (den == 0), fallback).otherwise(F.try_divide(num, den))
 
 
 def not_excluded(col: Column | str, values: Iterable[str]) -> Column:

@@ -46,3 +46,14 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds many branches of later plans (fitted
+    statistics, model fits), so the upstream plan runs once and a lost
+    executor recomputes from the checkpoint, not from the raw tables.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -75,13 +75,15 @@ def with_customer_totals(labelled: DataFrame) -> DataFrame:
 def profile_of_line(profile: DataFrame, spec: ProfileSpec = ProfileSpec()) -> DataFrame:
     """One profile row per parent and month: the latest extraction wins.
 
-    A grouped ``max_by`` aggregates partially before the shuffle, so a parent
+    Rows loaded at the same time are ordered by their values (largest first,
+    NULL last, column by column), so the choice never depends on file order.
+    A grouped ``max`` aggregates partially before the shuffle, so a parent
     with many repeated loads does not land whole in one task.
     """
     rows = profile.filter(F.col("parent_division") == spec.division)
-    cols = [c for c in rows.columns if c not in ("parent_id", "month")]
+    cols = [c for c in rows.columns if c not in ("parent_id", "month", "extraction_time")]
     picked = rows.groupBy("parent_id", "month").agg(
-        F.max_by(F.struct(*cols), F.col("extraction_time")).alias("p"))
+        F.max(F.struct("extraction_time", *cols)).alias("p"))
     return picked.select("parent_id", "month", "p.*").withColumn(
         "interaction_change", F.col("l12m_am_interactions") - F.col("previous_l12m_interactions"))
 

@@ -31,7 +31,8 @@ rc AS (
 ),
 prof AS (
   SELECT * EXCLUDE (rn), l12m_am_interactions - previous_l12m_interactions AS interaction_change
-  FROM (SELECT *, row_number() OVER (PARTITION BY parent_id, month ORDER BY extraction_time DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY parent_id, month
+    ORDER BY extraction_time DESC, parent_division DESC NULLS LAST, company_size DESC NULLS LAST, industry DESC NULLS LAST, sector DESC NULLS LAST, account_manager DESC NULLS LAST, nps_classification DESC NULLS LAST, l12m_avg_nps_score DESC NULLS LAST, l12m_change_in_nps_score DESC NULLS LAST, l12m_am_interactions DESC NULLS LAST, previous_l12m_interactions DESC NULLS LAST, l12m_credit_notes DESC NULLS LAST, l12m_ticket_count DESC NULLS LAST, l3m_increase_in_tickets DESC NULLS LAST, l3m_tickets_green DESC NULLS LAST, l12m_average_days_ticket_open DESC NULLS LAST, l12m_escalation_flag DESC NULLS LAST, customer_discount_pct_of_arr DESC NULLS LAST, avg_time_to_agree_renewal_in_months DESC NULLS LAST, l12m_delta_usage_pct DESC NULLS LAST) AS rn
         FROM customer_profile WHERE parent_division = 'HCM')
   WHERE rn = 1
 )"""

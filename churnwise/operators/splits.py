@@ -95,8 +95,14 @@ def stack_splits(split_rows: DataFrame, label: str = TARGET) -> DataFrame:
 
 
 def dedupe_grain(rows: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One row per grain: latest profile extraction first (NULL last), then smallest row_id."""
+    """One row per grain: latest profile extraction first (NULL last), then smallest row_id.
+
+    Remaining ties (repeated profile loads with one extraction time) go to the
+    largest last value column, NULL last, so the choice never depends on file order.
+    """
+    first = value_cols[-1]
     order = F.struct(F.col("p_extraction_time").isNotNull().alias("has"),
-                     F.col("p_extraction_time").alias("t"), (-F.col("row_id")).alias("r"))
+                     F.col("p_extraction_time").alias("t"), (-F.col("row_id")).alias("r"),
+                     F.col(first).isNotNull().alias("v_has"), F.col(first).alias("v"))
     picked = rows.groupBy(*GRAIN).agg(F.max_by(F.struct("row_id", *value_cols), order).alias("k"))
     return picked.select(*GRAIN, "k.*")

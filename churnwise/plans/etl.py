@@ -98,3 +98,19 @@ def mature_window(spark: SparkSession, root: str) -> DataFrame:
     """Labelled months whose twelve-month outcome is known, from the training start."""
     lg = L.labelled_grain(read_panel(spark, root), SPEC)
     return P.mature_window(lg, SPLIT.start, SPLIT.horizon).select(*GRAIN, "customer_or_product_churn")
+
+
+def upsert_labelled_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The stored labelled grain kept current over three monthly runs by keyed merges."""
+    import datetime as dt
+
+    from churnwise.operators.merge import merge_into
+    from churnwise.sources.publish import fresh_target, read_latest
+
+    target = fresh_target(spark, "labelled_grain_store")
+    panel = read_panel(spark, root)
+    for as_of in (dt.date(2021, 6, 15), dt.date(2021, 7, 15), dt.date(2021, 8, 15)):
+        merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=as_of)), list(GRAIN))
+    merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=dt.date(2021, 8, 15))), list(GRAIN))
+    return read_latest(spark, target).select(*GRAIN, "arr", "customer_churn", "product_churn",
+                                             "customer_or_product_churn")

@@ -23,6 +23,7 @@ _COMMITS = T.StructType([
     T.StructField("format", T.StringType(), False),
     T.StructField("run_date", T.DateType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("batch_id", T.LongType(), True),
 ])
 
 
@@ -40,9 +41,21 @@ def latest_commit(spark: SparkSession, target: str) -> dict | None:
     return row[0].asDict() if row else None
 
 
+def commit(spark: SparkSession, target: str, version: int, folder: str, fmt: str,
+           run_date: dt.date | None = None, batch_id: int | None = None) -> None:
+    """Append the commit row that makes ``folder`` the given version of ``target``."""
+    row = [(version, folder, fmt, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id)]
+    spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+
+
 def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-            options: dict[str, str] | None = None, run_date: dt.date | None = None) -> int:
-    """Write ``df`` as the next version of ``target`` and commit it; returns the version."""
+            options: dict[str, str] | None = None, run_date: dt.date | None = None,
+            batch_id: int | None = None) -> int:
+    """Write ``df`` as the next version of ``target`` and commit it; returns the version.
+
+    ``batch_id`` records which stream batch produced the version, so a
+    replayed batch can tell that its output is already committed.
+    """
     spark = df.sparkSession
     last = latest_commit(spark, target)
     version = 1 if last is None else last["version"] + 1
@@ -51,8 +64,7 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    row = [(version, folder, fmt, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+    commit(spark, target, version, folder, fmt, run_date, batch_id)
     return version
 
 

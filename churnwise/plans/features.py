@@ -33,9 +33,10 @@ def feature_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC,
     return FT.enrich_profile(labelled, FT.profile_of_line(profile, profile_spec))
 
 
-def model_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
+def model_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC,
+                profile_spec: ProfileSpec = PROFILE) -> DataFrame:
     """The modelling matrix before encoding and imputation."""
-    return feature_frame(panel, profile, spec).select(*FT.MODEL_COLUMNS)
+    return feature_frame(panel, profile, spec, profile_spec).select(*FT.MODEL_COLUMNS)
 
 
 def revenue_change_features(spark: SparkSession, root: str) -> DataFrame:

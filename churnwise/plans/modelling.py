@@ -28,36 +28,38 @@ PROFILE = ProfileSpec()
 _TRAINED: dict[tuple[str, str], M.TrainedModel] = {}
 
 
-def _registry(spark: SparkSession, root: str) -> str:
-    return f"{work_dir(spark)}/model_registry/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+def _registry(spark: SparkSession, root: str, spec: PanelSpec) -> str:
+    key = hashlib.sha1(f"{root}|{spec.division}".encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/model_registry/{key}"
 
 
-def retrain(spark: SparkSession, root: str, config: M.TrainConfig = M.TrainConfig()) -> M.TrainedModel:
-    """Fit, calibrate and save the churn model for the tables under ``root``; register it."""
-    frame = PP.matrix(spark, root)
+def retrain(spark: SparkSession, root: str, config: M.TrainConfig = M.TrainConfig(), spec: PanelSpec = SPEC,
+            profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
+    """Fit, calibrate and save the churn model of one business line; register it."""
+    frame = PP.matrix(spark, root, spec, profile_spec)
     model = M.train_churn_model(frame, PP.roles_of(frame), config, SPLIT)
     path = fresh_target(spark, "churn_model")
     M.save_model(model, path)
-    registry = _registry(spark, root)
-    publish(spark.createDataFrame([(path,)], "model_path string"), registry)
-    _TRAINED[(work_dir(spark), root)] = model
+    publish(spark.createDataFrame([(path,)], "model_path string"), _registry(spark, root, spec))
+    _TRAINED[(work_dir(spark), root, spec.division)] = model
     return model
 
 
-def trained_model(spark: SparkSession, root: str) -> M.TrainedModel:
+def trained_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
+                  profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
     """The model trained in this job, else the latest registered one, else a new fit."""
-    key = (work_dir(spark), root)
+    key = (work_dir(spark), root, spec.division)
     if key in _TRAINED:
         return _TRAINED[key]
-    registry = _registry(spark, root)
+    registry = _registry(spark, root, spec)
     if latest_commit(spark, registry) is not None:
         path = read_latest(spark, registry).first()["model_path"]
         model = M.load_model(spark, path)
-        frame = PP.matrix(spark, root)
+        frame = PP.matrix(spark, root, spec, profile_spec)
         model.rows = materialise(M.modelling_rows(frame, SPLIT))
         _TRAINED[key] = model
         return model
-    return retrain(spark, root)
+    return retrain(spark, root, spec=spec, profile_spec=profile_spec)
 
 
 def retrain_churn_model(spark: SparkSession, root: str) -> DataFrame:
@@ -131,11 +133,12 @@ def probability_report(spark: SparkSession, root: str) -> DataFrame:
                          TARGET, "raw_probability", "calibrated_probability")
 
 
-def scoring_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
+def scoring_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC,
+                  profile_spec: ProfileSpec = PROFILE) -> DataFrame:
     """The latest closed month at the scoring lag, one row per grain, with model inputs."""
     grain = L.grain_with_history(panel, spec, lag=spec.score_lag)
     latest = FT.with_revenue_change(P.latest_month(grain))
-    enriched = FT.enrich_profile(latest, FT.profile_of_line(profile, PROFILE))
+    enriched = FT.enrich_profile(latest, FT.profile_of_line(profile, profile_spec))
     return enriched.select(*[c for c in FT.MODEL_COLUMNS if c != TARGET])
 
 
@@ -165,9 +168,11 @@ def _long(df: DataFrame, features: list[str], keep: list[str], arrays: list[str]
     return df.select(*keep, F.inline(items))
 
 
-def refresh_scores(spark: SparkSession, root: str) -> tuple[M.TrainedModel, DataFrame]:
-    m = trained_model(spark, root)
-    rows = scoring_frame(read_panel(spark, root), read_profile(spark, root), SPEC)
+def refresh_scores(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
+                   profile_spec: ProfileSpec = PROFILE) -> tuple[M.TrainedModel, DataFrame]:
+    """The latest month of one line scored and explained with that line's saved model."""
+    m = trained_model(spark, root, spec, profile_spec)
+    rows = scoring_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec)
     return m, materialise(_rescaled(_explained(spark, m, rows, list(rows.columns))))
 
 
@@ -281,3 +286,39 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["vector_to_array"]
+
+
+LINES = {"HCM": (PanelSpec(division="HCM"), ProfileSpec(division="HCM")),
+         "Accountancy": (PanelSpec(division="Accountancy", excluded_families=()),
+                         ProfileSpec(division="Accountancy"))}
+
+
+def consolidate_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Both lines' predictions, explanations, renewals and feature importances unioned by name, tagged by line.
+
+    Each line is scored with its own saved model; the four consolidated
+    tables are published, and the consolidated predictions are returned.
+    """
+    from churnwise.operators.consolidate import broadcast_if_small, consolidate
+    from churnwise.sources.tables import read_table
+
+    predictions, explanations, renewals, importances = {}, {}, {}, {}
+    catalogue = read_table(spark, root, "product_catalogue").select(
+        "product_group", F.col("product_division").alias("_line"))
+    renewal_rows = read_table(spark, root, "renewal_events").join(broadcast_if_small(catalogue), "product_group")
+    for line, (spec, profile_spec) in LINES.items():
+        m, scored = refresh_scores(spark, root, spec, profile_spec)
+        predictions[line] = scored.select(*GRAIN, F.col("raw_probability").alias("non_cal_churn_prob"),
+                                          F.col("calibrated_probability").alias("churn_probability"),
+                                          "expected_value")
+        explanations[line] = explanations_table(m, scored)
+        renewals[line] = renewal_rows.filter(F.col("_line") == line).drop("_line")
+        imp = m.gbt.featureImportances.toArray().tolist()
+        importances[line] = spark.createDataFrame(
+            [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(m.info.features)],
+            "feature string, importance double")
+    base = fresh_target(spark, "consolidated")
+    for name, tables in (("explanations", explanations), ("renewals", renewals), ("features", importances)):
+        publish(consolidate(tables), f"{base}/{name}")
+    publish(consolidate(predictions), f"{base}/predictions")
+    return read_latest(spark, f"{base}/predictions")

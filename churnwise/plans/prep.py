@@ -11,15 +11,16 @@ from churnwise.operators import splits as SP
 from churnwise.plans.features import model_frame
 from churnwise.session import materialise
 from churnwise.sources.tables import read_panel, read_profile
-from churnwise.spec import GRAIN, TARGET, PanelSpec, SplitSpec
+from churnwise.spec import GRAIN, TARGET, PanelSpec, ProfileSpec, SplitSpec
 
 SPEC = PanelSpec()
 SPLIT = SplitSpec()
 
 
-def matrix(spark: SparkSession, root: str) -> DataFrame:
+def matrix(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
+           profile_spec: ProfileSpec = ProfileSpec()) -> DataFrame:
     """The modelling matrix, checkpointed: role inference and every fit reuse it."""
-    return materialise(model_frame(read_panel(spark, root), read_profile(spark, root), SPEC))
+    return materialise(model_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec))
 
 
 def roles_of(frame: DataFrame) -> dict[str, str]:

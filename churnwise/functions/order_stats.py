@@ -42,6 +42,6 @@ def kth_smallest(long: DataFrame, targets: DataFrame, group: str = "column_name"
 
 def to_long(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
     """One row per (column, non-NULL value) of the given numeric columns, as doubles."""
-    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in cols])
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).try_cast("double").alias(value)) for c in cols])
     return df.select(F.explode(pairs).alias("_p")).select(f"_p.{name}", f"_p.{value}").filter(
         F.col(value).isNotNull())

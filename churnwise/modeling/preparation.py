@@ -95,8 +95,11 @@ class Preparation:
 
 def fit_preparation(train: DataFrame, roles: dict[str, str]) -> Preparation:
     """Fit fills, bounds and levels on training rows (clip rules applied first)."""
+    types = dict((f.name, f.dataType.simpleString()) for f in train.schema.fields)
     numeric = [c for c, r in roles.items() if r == "numeric"]
-    ordinal_src = [c for c, r in roles.items() if r == "ordinal"]
+    # Two-valued text without an ordinal map cannot be cast to a code: it is left out.
+    ordinal_src = [c for c, r in roles.items() if r == "ordinal"
+                   and (c in PR.ORDINAL_MAPS or types.get(c) != "string")]
     one_hot_cols = [c for c, r in roles.items() if r == "one_hot"]
     ordinal = [PR.ORDINAL_MAPS[c][0] if c in PR.ORDINAL_MAPS else c for c in ordinal_src]
     clipped = PR.clip_by_rule(train, numeric)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import month_index, round_whole
-from churnwise.operators.panel import AMOUNT_RENAMES, LTM_EXPANSION, line_filter
+from churnwise.operators.panel import AMOUNT_RENAMES, LTM_EXPANSION, line_filter, one_per_row_id
 from churnwise.spec import GRAIN, KEY, KIND_LABEL, KINDS, LABELS, PanelSpec
 
 
@@ -33,7 +33,7 @@ def event_condition(spec: PanelSpec):
 
 def event_rows(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Event rows of the business line, one per ``row_id``."""
-    return panel.filter(line_filter(spec) & event_condition(spec)).dropDuplicates(["row_id"])
+    return one_per_row_id(panel.filter(line_filter(spec) & event_condition(spec)))
 
 
 def churn_events(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
@@ -93,11 +93,12 @@ def grain_with_history(panel: DataFrame, spec: PanelSpec = PanelSpec(), lag: int
     """
     active = (F.col("month") <= F.lit(spec.cutoff(lag))) & (round_whole("arr") != 0)
     event = event_condition(spec)
-    rows = (panel.filter(line_filter(spec) & (active | event))
-            .withColumn("_active", active)
-            .withColumn("_churn_ev", event & _flag("monthly_flag_churn"))
-            .withColumn("_down_ev", event & _flag("monthly_flag_downgrade"))
-            .dropDuplicates(["row_id"]))
+    used = [*GRAIN, "row_id", *AMOUNT_RENAMES, *LTM_EXPANSION, "monthly_flag_upsell", "monthly_flag_downsell",
+            "customer_churn_month", "product_lifetime", "product_join_month"]
+    rows = one_per_row_id(
+        panel.filter(line_filter(spec) & (active | event))
+        .select(*used, active.alias("_active"), (event & _flag("monthly_flag_churn")).alias("_churn_ev"),
+                (event & _flag("monthly_flag_downgrade")).alias("_down_ev")))
 
     def total(col: str):
         return F.sum(F.when(F.col("_active"), F.coalesce(round_whole(col), F.lit(0.0))))

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.functions.columns import finite_or_null, not_excluded, round_whole
 from churnwise.spec import GRAIN, KEY, PanelSpec
@@ -45,6 +46,19 @@ def line_filter(spec: PanelSpec):
             & F.col("parent_id").isNotNull() & F.col("child_id").isNotNull())
 
 
+def one_per_row_id(df: DataFrame) -> DataFrame:
+    """One row per ``row_id``; a repeated delivery is an identical copy, so it counts once.
+
+    Written as a grouped aggregate with text columns as keys and ``max`` over
+    the fixed-width columns, so Spark plans a hash aggregate that drops copies
+    on the map side before the shuffle (a sort-based ``first`` per column is
+    avoided).
+    """
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) or f.name == "row_id"]
+    rest = [c for c in df.columns if c not in text]
+    return df.groupBy(*text).agg(*[F.max(c).alias(c) for c in rest]).select(*df.columns)
+
+
 def active_revenue(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Rows carrying revenue for the division, excluded families left out.
 
@@ -70,7 +84,7 @@ def active_rows(panel: DataFrame, spec: PanelSpec = PanelSpec(), lag: int | None
     """
     rows = panel.filter(line_filter(spec) & (F.col("month") <= F.lit(spec.cutoff(lag)))
                         & (round_whole("arr") != 0))
-    return rows.dropDuplicates(["row_id"]) if dedupe else rows
+    return one_per_row_id(rows) if dedupe else rows
 
 
 def _sum_whole(col: str, when=None):

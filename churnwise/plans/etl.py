@@ -65,7 +65,8 @@ def drop_blackout(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_to_grain(spark: SparkSession, root: str) -> DataFrame:
     """Active rows collapsed to one row per customer-product-month."""
-    return P.collapse_to_grain(P.active_rows(read_panel(spark, root), SPEC))
+    grain = L.grain_with_history(read_panel(spark, root), SPEC)
+    return grain.select(*[c for c in P.collapse_to_grain(P.active_rows(read_panel(spark, root), SPEC)).columns])
 
 
 def labelled_grain(spark: SparkSession, root: str) -> DataFrame:

@@ -170,17 +170,18 @@ def explain(df: DataFrame, trees: list[Tree], feature_cols: list[str], keep: lis
     """Rows of ``keep`` columns with shap (array per feature, log-odds), log_odds and expected_value."""
     base = expected_log_odds(trees)
     n_features = len(feature_cols)
-    compiled = [t.paths() for t in trees]
+    shipped = df.sparkSession.sparkContext.broadcast((trees, [t.paths() for t in trees]))
     schema = df.select(*keep).schema.simpleString()[len("struct<"):-1]
     schema += ", shap array<double>, log_odds double, expected_value double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, compiled = shipped.value
         for pdf in batches:
             x = pdf[feature_cols].to_numpy(dtype=float)
-            phi = shap_values(trees, x, n_features, compiled)
+            phi = shap_values(model, x, n_features, compiled)
             out = pdf[keep].copy()
             out["shap"] = list(phi)
-            out["log_odds"] = round_log_odds(trees, x)[:, -1] if trees else 0.0
+            out["log_odds"] = round_log_odds(model, x)[:, -1] if model else 0.0
             out["expected_value"] = base
             yield out
 
@@ -190,12 +191,14 @@ def explain(df: DataFrame, trees: list[Tree], feature_cols: list[str], keep: lis
 def learning_rows(df: DataFrame, trees: list[Tree], feature_cols: list[str], keep: list[str]) -> DataFrame:
     """One row per input row and round with that round's probability."""
     schema = df.select(*keep).schema.simpleString()[len("struct<"):-1] + ", log_odds array<double>"
+    shipped = df.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shipped.value
         for pdf in batches:
             x = pdf[feature_cols].to_numpy(dtype=float)
             out = pdf[keep].copy()
-            out["log_odds"] = list(round_log_odds(trees, x))
+            out["log_odds"] = list(round_log_odds(model, x))
             yield out
 
     rows = df.select(*keep, *[c for c in feature_cols if c not in keep]).mapInPandas(run, schema)

@@ -29,7 +29,7 @@ def gbt_trial(rounds: int = 20, depth: int = 3, learning_rate: float = 0.1, bord
 
 def logistic_trial(reg: float = 0.01):
     """A weighted logistic regression for wide searches (many cheap fits)."""
-    return LogisticRegression(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=25,
+    return LogisticRegression(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=15,
                               regParam=reg, standardization=True)
 
 

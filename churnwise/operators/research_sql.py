@@ -139,3 +139,17 @@ SELECT interaction_band,
   max(churn_rate) FILTER (WHERE arr_band = '25k-1m') AS b_25k_1m
 FROM cells GROUP BY 1
 """
+
+CHURN_BY_TENURE_SQL = PANEL_CTES + """,
+fs AS (SELECT product_family, product_group, parent_id, child_id, min(month) AS first_month FROM grain GROUP BY ALL),
+t AS (
+  SELECT l.*, CAST(floor(((year(l.month) * 12 + month(l.month)) - (year(f.first_month) * 12 + month(f.first_month))) / 12)
+         AS INTEGER) AS years_since_first
+  FROM lg l JOIN fs f ON l.product_family IS NOT DISTINCT FROM f.product_family
+   AND l.product_group IS NOT DISTINCT FROM f.product_group AND l.parent_id = f.parent_id AND l.child_id = f.child_id
+  WHERE l.month >= DATE '2019-04-01' AND l.month <= (SELECT CAST(max(month) - INTERVAL 12 MONTH AS DATE) FROM lg)
+)
+SELECT years_since_first, count(*) AS n_rows, count(DISTINCT parent_id) AS n_parents,
+       avg(customer_or_product_churn) AS churn_rate
+FROM t GROUP BY 1
+"""

@@ -128,3 +128,14 @@ def churn_cross_cut(spark: SparkSession, root: str) -> DataFrame:
 def churn_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate matrix: interaction bands by ARR bands."""
     return SG.churn_pivot(_cross_cut(spark, root))
+
+
+def churn_by_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Share of mature customer-product months churning 3 to 12 months later, by whole years since first seen."""
+    from churnwise.operators.features import with_lifetime
+
+    rows = with_lifetime(L.labelled_history(read_panel(spark, root), SPEC))
+    mature = P.mature_window(rows, SPLIT.start, SPLIT.horizon)
+    return mature.groupBy("years_since_first").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("parent_id").alias("n_parents"),
+        F.avg(F.col(TARGET).cast("double")).alias("churn_rate"))

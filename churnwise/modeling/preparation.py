@@ -105,13 +105,9 @@ def fit_preparation(train: DataFrame, roles: dict[str, str]) -> Preparation:
     clipped = PR.clip_by_rule(train, numeric)
     rest = [c for c in clipped.columns if c not in PR.ORDINAL_MAPS]
     coded = clipped.select(*rest, *PR.ordinal_codes())
-    medians = {r["column_name"]: r["fill_value"] for r in PR.exact_medians(clipped, numeric).collect()}
-    modes = {r["column_name"]: r["fill_value"] for r in PR.modes(coded, ordinal).collect()}
     limits = {c: v for c, v in PR.WINSOR_LIMITS.items() if c in numeric}
-    bounds = {}
-    if limits:
-        bounds = {r["column_name"]: [r["lower"], r["upper"]]
-                  for r in PR.winsor_bounds(clipped, limits).collect()}
+    medians, bounds = PR.medians_and_bounds(clipped, numeric, limits)
+    modes = {r["column_name"]: r["fill_value"] for r in PR.modes(coded, ordinal).collect()}
     levels = PR.one_hot_levels(train, one_hot_cols)
     return Preparation(numeric=numeric, ordinal=ordinal, one_hot=levels, medians=medians, modes=modes,
                        bounds=bounds)

@@ -185,6 +185,43 @@ def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     return names.join(med, "column_name", "left")
 
 
+def medians_and_bounds(df: DataFrame, numeric: list[str], limits: dict[str, float]
+                       ) -> tuple[dict[str, float | None], dict[str, list[float | None]]]:
+    """Exact medians of ``numeric`` and winsor bounds of ``limits`` from one order-statistics pass."""
+    spark = df.sparkSession
+    cols = list(dict.fromkeys([*numeric, *limits]))
+    long = to_long(df, cols)
+    n = {r["column_name"]: r["n"] for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted = []
+    for c in numeric:
+        if n.get(c):
+            wanted += [(c, (n[c] + 1) // 2), (c, n[c] // 2 + 1)]
+    for c, lim in limits.items():
+        if n.get(c):
+            frac = Fraction(str(lim))
+            k = n[c] * frac.numerator // frac.denominator
+            wanted += [(c, k + 1), (c, n[c] - k)]
+    if not wanted:
+        return {c: None for c in numeric}, {c: [None, None] for c in limits}
+    targets = spark.createDataFrame(sorted(set(wanted)), "column_name string, k long")
+    kth = {(r["column_name"], r["k"]): r["value"] for r in kth_smallest(long, targets).collect()}
+    medians = {}
+    for c in numeric:
+        if n.get(c):
+            medians[c] = (kth[(c, (n[c] + 1) // 2)] + kth[(c, n[c] // 2 + 1)]) / 2
+        else:
+            medians[c] = None
+    bounds = {}
+    for c, lim in limits.items():
+        if n.get(c):
+            frac = Fraction(str(lim))
+            k = n[c] * frac.numerator // frac.denominator
+            bounds[c] = [kth[(c, k + 1)], kth[(c, n[c] - k)]]
+        else:
+            bounds[c] = [None, None]
+    return medians, bounds
+
+
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
     """Approximate medians, one percentile sketch per column in a single pass."""
     row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in cols])

@@ -156,3 +156,10 @@ def test_isotonic_example(spark):
     model = IsotonicRegression(featuresCol="score", labelCol="label").fit(df)
     got = [r["prediction"] for r in model.transform(df).orderBy("score").collect()]
     assert got == pytest.approx([0.0, 0.5, 0.5, 1.0])
+
+
+def test_one_pass_medians_and_bounds_agree(spark):
+    df = spark.createDataFrame([(float(i), float(i % 3) if i % 4 else None) for i in range(1, 11)], "x double, y double")
+    medians, bounds = PR.medians_and_bounds(df, ["x", "y"], {"x": 0.1})
+    assert medians["x"] == 5.5 and bounds["x"] == [2.0, 9.0]
+    assert medians["y"] == PR.exact_medians(df, ["y"]).first()["fill_value"]

@@ -159,3 +159,10 @@ def quarantine(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into (usable, quarantined): quarantined rows lack a customer id."""
     bad = F.col("parent_id").isNull() | F.col("child_id").isNull()
     return panel.filter(~bad), panel.filter(bad)
+
+
+def assert_unique(df: DataFrame, keys: list[str]) -> None:
+    """Fail when any key occurs twice (one grouped count, stopped at the first repeat)."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).count()
+    if repeated:
+        raise AssertionError(f"rows are not unique at {keys}")

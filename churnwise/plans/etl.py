@@ -70,9 +70,18 @@ def collapse_to_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_grain(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled grain: ARR and three churn labels per customer-product-month."""
-    usable, _quarantined = P.quarantine(read_panel(spark, root))
-    return L.labelled_grain(usable, SPEC)
+    """The labelled grain: ARR and three churn labels per customer-product-month.
+
+    Rows without a parent or child id are set aside in a quarantine table,
+    and the result is checked to hold each grain once.
+    """
+    from churnwise.sources.publish import fresh_target, publish
+
+    usable, quarantined = P.quarantine(read_panel(spark, root))
+    publish(quarantined, fresh_target(spark, "panel_quarantine"))
+    out = L.labelled_grain(usable, SPEC)
+    P.assert_unique(out, list(GRAIN))
+    return out
 
 
 def first_seen(spark: SparkSession, root: str) -> DataFrame:

@@ -99,9 +99,18 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
+def saved_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
+                profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
+    """The line's model as loaded back from storage (model, calibrator and preparation together)."""
+    m = trained_model(spark, root, spec, profile_spec)
+    loaded = M.load_model(spark, m.path)
+    loaded.rows = m.rows
+    return loaded
+
+
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-time rows scored with the saved model."""
-    m = trained_model(spark, root)
+    m = saved_model(spark, root)
     frame = PP.matrix(spark, root)
     rows = SP.time_split(frame, SPLIT).filter(F.col("period") == "out_of_time")
     return m.score(rows).select(*GRAIN, "raw_probability", "calibrated_probability", "predicted_class")
@@ -127,7 +136,7 @@ def research_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def probability_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw and calibrated probability of every research row with split and label."""
-    m = trained_model(spark, root)
+    m = saved_model(spark, root)
     scored = m.score(research_rows(spark, root))
     return scored.select(*GRAIN, "split", F.when(F.col("split") == "test", 1).otherwise(0).alias("test_flag"),
                          TARGET, "raw_probability", "calibrated_probability")
@@ -171,7 +180,7 @@ def _long(df: DataFrame, features: list[str], keep: list[str], arrays: list[str]
 def refresh_scores(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
                    profile_spec: ProfileSpec = PROFILE) -> tuple[M.TrainedModel, DataFrame]:
     """The latest month of one line scored and explained with that line's saved model."""
-    m = trained_model(spark, root, spec, profile_spec)
+    m = saved_model(spark, root, spec, profile_spec)
     rows = scoring_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec)
     return m, materialise(_rescaled(_explained(spark, m, rows, list(rows.columns))))
 

@@ -27,7 +27,7 @@ class Screening:
         self.numeric = PP.columns_with(roles, "numeric")
         self.categorical = [PP.coded_name(c) for c in PP.columns_with(roles, "ordinal")]
         train = PP.training_rows(frame, roles, SPLIT)
-        fills = {r["column_name"]: r["fill_value"] for r in PR.exact_medians(train, self.numeric).collect()}
+        fills, _ = PR.medians_and_bounds(train, self.numeric, {})
         fills.update({r["column_name"]: r["fill_value"]
                       for r in PR.modes(PP.with_codes(train), self.categorical).collect()})
         self.fills = {k: v for k, v in fills.items() if v is not None}

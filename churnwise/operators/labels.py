@@ -116,6 +116,11 @@ def grain_with_history(panel: DataFrame, spec: PanelSpec = PanelSpec(), lag: int
         F.min(F.when(F.col("_churn_ev"), F.col("month"))).alias("_ev_churn"),
         F.min(F.when(F.col("_down_ev"), F.col("month"))).alias("_ev_down"),
     )
+    # Partition the collapsed grains by child: that clusters every key (which
+    # contains the child) and every (child, month), so the key windows here and
+    # the customer totals later run without another shuffle.  A child holds at
+    # most products x months grains, so no partition can grow with the data.
+    grain = grain.repartition("child_id")
     by_key = Window.partitionBy(*KEY)
     active_month = F.when(F.col("_active"), F.col("month"))
     return (grain

@@ -27,7 +27,7 @@ from churnwise.modeling.trees import Tree, learning_rows, read_trees
 from churnwise.operators import splits as SP
 from churnwise.operators.panel import mature_window
 from churnwise.session import materialise, work_dir
-from churnwise.spec import GRAIN, TARGET, SplitSpec
+from churnwise.spec import TARGET, SplitSpec
 
 
 @dataclass
@@ -49,6 +49,7 @@ class TrainConfig:
     seed: int = 0
     churn_weight: float = 12.0
     calibration_weight: float = 2.0
+    rows_per_partition: int = 200_000
 
 
 @dataclass
@@ -78,6 +79,17 @@ def modelling_rows(frame: DataFrame, split: SplitSpec = SplitSpec()) -> DataFram
     return assigned.unionByName(oot).drop("_period")
 
 
+def sized(df: DataFrame, n_rows: int, rows_per_partition: int) -> DataFrame:
+    """Fit input with partitions sized to the row count.
+
+    Boosting runs several small jobs per round, so many near-empty partitions
+    only add scheduling cost; large inputs keep one partition per
+    ``rows_per_partition`` rows.
+    """
+    target = max(1, -(-n_rows // rows_per_partition))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def _gbt(config: TrainConfig, rounds: int, validation: bool) -> GBTClassifier:
     gbt = GBTClassifier(labelCol="_label", featuresCol="features", weightCol="_weight",
                         maxIter=rounds, maxDepth=config.depth, stepSize=config.learning_rate,
@@ -146,7 +158,8 @@ def train_churn_model(frame: DataFrame, roles: dict[str, str], config: TrainConf
         "*", F.col(TARGET).cast("double").alias("_label"), weight.alias("_weight"),
         (F.col("split") == "validation").alias("_is_validation"))
     prepared = materialise(prepared)
-    fit_rows = prepared.filter(F.col("split") == "train")
+    counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fit_rows = sized(prepared.filter(F.col("split") == "train"), counts.get("train", 0), config.rows_per_partition)
     first = _gbt(config, config.max_rounds, False).fit(fit_rows)
     fitted = len(first.trees)
     trees = read_trees(spark, _gbt_path(spark, first), list(first.treeWeights))
@@ -164,7 +177,6 @@ def train_churn_model(frame: DataFrame, roles: dict[str, str], config: TrainConf
                                     weightCol="_cal_weight", predictionCol="calibrated_probability",
                                     isotonic=True).fit(train_scored.withColumn("_cal_weight", cal_weight))
     pipeline = PipelineModel(stages=[prep.transformer(), assembler, gbt, calibrator])
-    counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     info = ModelInfo(features=features, preparation=prep.to_json(), config=asdict(config),
                      best_round=best_round, fitted_rounds=fitted, n_train_rows=counts.get("train", 0),
                      n_validation_rows=counts.get("validation", 0), validation_auc=best_auc)
@@ -208,6 +220,3 @@ def model_trees(spark: SparkSession, model: TrainedModel) -> list[Tree]:
 def evaluation(model: TrainedModel, scored: DataFrame) -> DataFrame:
     """Per split: rows, positives and ranking AUC of the calibrated probability."""
     return auc_by(scored, ["split"], "calibrated_probability", TARGET)
-
-
-__all__ = ["GRAIN"]

@@ -11,7 +11,7 @@ from churnwise.operators import labels as L
 from churnwise.operators import panel as P
 from churnwise.sources.publish import fresh_target, publish, read_latest
 from churnwise.sources.tables import read_panel, read_profile
-from churnwise.spec import GRAIN, LABELS, TARGET, PanelSpec, ProfileSpec
+from churnwise.spec import GRAIN, LABELS, PanelSpec, ProfileSpec
 
 SPEC = PanelSpec()
 PROFILE = ProfileSpec()
@@ -100,6 +100,3 @@ def row_key_strings(spark: SparkSession, root: str) -> DataFrame:
     """Text row identifiers of the labelled grain and their parsed parts."""
     lg = L.labelled_grain(read_panel(spark, root), SPEC)
     return lg.select(FT.row_key().alias("row_key")).select("row_key", *FT.parse_row_key("row_key"))
-
-
-__all__ = ["feature_frame", "model_frame", "TARGET"]

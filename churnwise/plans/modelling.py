@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,9 +293,6 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
         "split", "n_rows", "n_positive", "auc_score", "auc_class")
 
 
-__all__ = ["vector_to_array"]
-
-
 LINES = {"HCM": (PanelSpec(division="HCM"), ProfileSpec(division="HCM")),
          "Accountancy": (PanelSpec(division="Accountancy", excluded_families=()),
                          ProfileSpec(division="Accountancy"))}

@@ -77,9 +77,11 @@ def labelled_grain(spark: SparkSession, root: str) -> DataFrame:
     """
     from churnwise.sources.publish import fresh_target, publish
 
+    from churnwise.session import materialise
+
     usable, quarantined = P.quarantine(read_panel(spark, root))
     publish(quarantined, fresh_target(spark, "panel_quarantine"))
-    out = L.labelled_grain(usable, SPEC)
+    out = materialise(L.labelled_grain(usable, SPEC))
     P.assert_unique(out, list(GRAIN))
     return out
 

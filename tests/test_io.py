@@ -138,3 +138,50 @@ def test_month_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters" in plan and "product_division" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def event_rows(spark, rows):
+    """Made-up panel rows: (row_id, child, month, churn flag, downgrade flag)."""
+    out = []
+    for row_id, child, month, churn, down in rows:
+        rec = {f.name: None for f in PANEL_SCHEMA.fields}
+        rec.update(row_id=row_id, month=month, product_division="HCM", product_family="Payroll Core",
+                   product_group="G", parent_id="P1", child_id=child, arr=0.0, arr_lm=100.0,
+                   product_last_month=dt.date(2019, 1, 1), monthly_flag_churn=churn, monthly_flag_downgrade=down)
+        out.append(rec)
+    return spark.createDataFrame(out, PANEL_SCHEMA)
+
+
+def test_first_events_stream_revises_late_earlier_events(spark):
+    from churnwise.operators.labels import event_condition, first_event_month
+    from churnwise.operators.panel import line_filter
+    from churnwise.spec import KEY, PanelSpec
+
+    base = scratch()
+    spec = PanelSpec()
+    cond = line_filter(spec) & event_condition(spec)
+    event_rows(spark, [(1, "C1", dt.date(2020, 5, 1), 1, 0), (2, "C2", dt.date(2020, 3, 1), 0, 1)]) \
+        .write.mode("append").parquet(f"{base}/in")
+    B.run_first_events(spark, f"{base}/in", f"{base}/t", f"{base}/ck", cond, list(KEY))
+    # A late delivery brings an earlier churn for C1 and repeats C2's row.
+    event_rows(spark, [(3, "C1", dt.date(2019, 2, 1), 1, 0), (2, "C2", dt.date(2020, 3, 1), 0, 1)]) \
+        .write.mode("append").parquet(f"{base}/in")
+    B.run_first_events(spark, f"{base}/in", f"{base}/t", f"{base}/ck", cond, list(KEY))
+    got = {r["child_id"]: (r["first_churn"], r["first_downgrade"], r["first_any"])
+           for r in read_latest(spark, f"{base}/t").collect()}
+    batch = {r["child_id"]: (r["first_churn"], r["first_downgrade"], r["first_any"])
+             for r in first_event_month(spark.read.parquet(f"{base}/in"), spec).collect()}
+    assert got == batch
+    assert got["C1"][0] == dt.date(2019, 2, 1)
+
+
+def test_monthly_active_updates_late_months(spark):
+    base = scratch()
+    bronze, gold = f"{base}/bronze", f"{base}/gold"
+    update = B.monthly_updater(bronze, gold)
+    panel_batch(spark, [1, 2], dt.date(2020, 1, 1)).write.mode("append").parquet(f"{base}/in")
+    B.ingest(spark, f"{base}/in", bronze, f"{base}/ck", on_fresh=update)
+    panel_batch(spark, [5, 2], dt.date(2020, 1, 1)).write.mode("append").parquet(f"{base}/in")
+    B.ingest(spark, f"{base}/in", bronze, f"{base}/ck", on_fresh=update)
+    row = read_latest(spark, gold).first()
+    assert (row["arr"], row["n_rows"], row["n_children"]) == (2.0 + 3.0 + 6.0, 3, 2)

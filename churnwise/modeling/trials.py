@@ -66,6 +66,11 @@ def run_trial(estimator_factory: Callable, fit_rows: DataFrame, test_rows: DataF
     if not features:
         return TrialResult(None, None)
     model = estimator_factory().fit(assemble(fit_rows, features))
-    test_auc = probability_auc(model, assemble(test_rows, features))
-    train_auc = probability_auc(model, assemble(fit_rows, features)) if with_train_auc else None
-    return TrialResult(test_auc, train_auc)
+    parts = [("test", test_rows)] + ([("train", fit_rows)] if with_train_auc else [])
+    scored = None
+    for name, rows in parts:
+        part = model.transform(assemble(rows, features)).select(
+            F.lit(name).alias("_part"), vector_to_array("probability")[1].alias("p"), F.col(LABEL).alias("y"))
+        scored = part if scored is None else scored.unionByName(part)
+    aucs = {r["_part"]: r["auc"] for r in auc_by(scored, ["_part"], "p", "y").collect()}
+    return TrialResult(aucs.get("test"), aucs.get("train"))

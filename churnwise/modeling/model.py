@@ -21,9 +21,9 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.modeling.evaluate import auc_by, weighted_logloss
+from churnwise.modeling.evaluate import auc_by
 from churnwise.modeling.preparation import Preparation, fit_preparation
-from churnwise.modeling.trees import Tree, learning_rows, read_trees
+from churnwise.modeling.trees import Tree, learning_rows, read_trees, round_losses
 from churnwise.operators import splits as SP
 from churnwise.operators.panel import mature_window
 from churnwise.session import materialise, work_dir
@@ -97,17 +97,22 @@ def _gbt_path(spark: SparkSession, model: GBTClassificationModel) -> str:
 
 
 def learning_curve(spark: SparkSession, trees: list[Tree], prepared: DataFrame, features: list[str]) -> DataFrame:
-    """Per round: weighted log-loss on train and validation rows and validation AUC."""
+    """Per round: weighted log-loss on train and validation rows and validation AUC.
+
+    Losses are summed inside each batch (no row-by-round table); only the
+    validation rows are expanded by round, for the exact ranking AUC.
+    """
     cols = [f"prep_{f}" for f in features]
-    rows = learning_rows(prepared.filter(F.col("split").isin("train", "validation")), trees, cols,
-                         ["split", "_label", "_weight"])
-    rows = materialise(rows)
-    loss = rows.groupBy("round", "split").agg(*weighted_logloss(F.col("probability"), F.col("_label"),
-                                                                F.col("_weight")))
-    loss = loss.groupBy("round").agg(
-        F.max(F.when(F.col("split") == "train", F.col("_lw") / F.col("_w"))).alias("train_logloss"),
-        F.max(F.when(F.col("split") == "validation", F.col("_lw") / F.col("_w"))).alias("validation_logloss"))
-    auc = auc_by(rows.filter(F.col("split") == "validation"), ["round"], "probability", "_label")
+    fit_rows = prepared.filter(F.col("split").isin("train", "validation"))
+    sums = round_losses(fit_rows, trees, cols, "split", "_label", "_weight")
+    loss = sums.groupBy("round").agg(
+        (F.sum(F.when(F.col("split") == "train", F.col("loss_sum")))
+         / F.sum(F.when(F.col("split") == "train", F.col("weight_sum")))).alias("train_logloss"),
+        (F.sum(F.when(F.col("split") == "validation", F.col("loss_sum")))
+         / F.sum(F.when(F.col("split") == "validation", F.col("weight_sum")))).alias("validation_logloss"))
+    validation = materialise(learning_rows(prepared.filter(F.col("split") == "validation"), trees, cols,
+                                           ["_label"]))
+    auc = auc_by(validation, ["round"], "probability", "_label")
     return (loss.join(auc.select("round", F.col("auc").alias("validation_auc")), "round", "left")
             .select(F.col("round").cast("int"), "train_logloss", "validation_logloss", "validation_auc"))
 

@@ -205,3 +205,35 @@ def learning_rows(df: DataFrame, trees: list[Tree], feature_cols: list[str], kee
     return (rows.select(*keep, F.posexplode("log_odds").alias("_i", "_lo"))
             .select(*keep, (F.col("_i") + 1).cast("int").alias("round"),
                     (1 / (1 + F.exp(-F.col("_lo")))).alias("probability")))
+
+
+def round_losses(df: DataFrame, trees: list[Tree], feature_cols: list[str], group: str, label: str,
+                 weight: str, eps: float = 1e-15) -> DataFrame:
+    """Weighted log-loss sums per group and round, reduced inside each batch.
+
+    Each Arrow batch returns one row per (group, round) with its loss and
+    weight sums, so no row-by-round table is ever materialised.
+    """
+    schema = f"{group} string, round int, loss_sum double, weight_sum double"
+    shipped = df.sparkSession.sparkContext.broadcast(trees)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shipped.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[feature_cols].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-round_log_odds(model, x)))
+            p = np.clip(p, eps, 1 - eps)
+            y = pdf[label].to_numpy(dtype=float)[:, None]
+            w = pdf[weight].to_numpy(dtype=float)[:, None]
+            loss = -(y * np.log(p) + (1 - y) * np.log(1 - p)) * w
+            frames = []
+            for g in pdf[group].unique():
+                mask = (pdf[group] == g).to_numpy()
+                frames.append(pd.DataFrame({group: g, "round": np.arange(1, p.shape[1] + 1, dtype=np.int32),
+                                            "loss_sum": loss[mask].sum(axis=0),
+                                            "weight_sum": np.repeat(w[mask].sum(), p.shape[1])}))
+            yield pd.concat(frames, ignore_index=True)
+
+    return df.select(group, label, weight, *feature_cols).mapInPandas(run, schema)

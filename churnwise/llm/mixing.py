@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.totals import hash_cells, rank_in_groups
+from churnwise.llm.totals import rank_in_groups
+from churnwise.session import materialise
 
 # Expected copies are whole numbers of this fraction of a copy, so sums are exact.
 UNIT = 10_000_000
@@ -46,7 +47,8 @@ def targets(totals: DataFrame, weights: Sequence[float], cap: float) -> DataFram
 
 
 def plan_copies(docs: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id",
-                weights: Sequence[float] = (1.0, 2.0, 3.0), cap: float = 3.0, seed: int = 0) -> DataFrame:
+                weights: Sequence[float] = (1.0, 2.0, 3.0), cap: float = 3.0, seed: int = 0,
+                rows_per_task: int = 20_000) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to every row of ``docs``.
 
     Within a source every document expects target / source_size copies.  The
@@ -58,20 +60,22 @@ def plan_copies(docs: DataFrame, size: str = "size", source: str = "source", key
     agree.  Sizes must not be null.
     """
     band = F.floor(4 * F.log2(F.col(size) + 1)).cast("long")
-    cell_sizes = docs.groupBy(source, band.alias("band")).agg(F.sum(size).alias("words"), F.count(F.lit(1)).alias("n"))
-    totals = cell_sizes.groupBy(source).agg(F.sum("words").alias("source_size"), F.sum("n").alias("n"))
-    rows = totals.agg(F.sum("n")).first()[0] or 0
-    goals = targets(totals.select(F.col(source).alias("source"), "source_size"), weights, cap) \
-        .withColumnRenamed("source", "_source")
-    # Larger documents first: cells count up as sizes fall, with a hash part below.
-    placed = docs.withColumn("_cell", F.lit(1 << 31) * -band + hash_cells(rows, key))
+    bands = materialise(docs.groupBy(F.col(source).alias("source"), band.alias("band"))
+                        .agg(F.sum(size).alias("words"), F.count(F.lit(1)).alias("n")))
+    goals = targets(bands.groupBy("source").agg(F.sum("words").alias("source_size")), weights, cap)
+    plan = bands.join(goals.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))) \
+        .select(F.col("source").alias("_source"), F.col("band").alias("_band"), "source_size", "target",
+                F.ceil(F.col("n") / rows_per_task).alias("_parts"))
+    # Cells count up as sizes fall; a size band with many rows is split further by a hash of the key.
+    placed = docs.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (band == F.col("_band"))) \
+        .withColumn("_cell", F.lit(1 << 31) * -F.col("_band") + F.pmod(F.xxhash64(key), F.col("_parts"))) \
+        .drop("_source", "_band", "_parts")
     ranked = rank_in_groups(placed, [source], "_cell", [F.col(size).desc(), F.xxhash64(key, F.lit(seed)), F.col(key)],
                             "_rank").drop("_cell")
     step = F.round(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * UNIT).cast("long")
     start = F.pmod(F.xxhash64(source, F.lit(seed)), F.lit(UNIT)) + F.col("_rank") * step
-    return ranked.join(goals, F.col(source).eqNullSafe(F.col("_source"))) \
-        .withColumn("copies", (F.floor((start + step) / UNIT) - F.floor(start / UNIT)).cast("long")) \
-        .drop("_source", "_rank")
+    return ranked.withColumn("copies", (F.floor((start + step) / UNIT) - F.floor(start / UNIT)).cast("long")) \
+        .drop("_rank")
 
 
 def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.text import map_slices, strings
+from churnwise.llm.text import free_name, map_slices, strings
 from churnwise.session import materialise
 
 BITS = 64
@@ -233,6 +233,7 @@ def keep_one(docs: DataFrame, distance: int = 2, shingle: int = 3, key: str = "d
     could refer to them.
     """
     found = near_duplicates(docs, distance, shingle, key, text)
-    first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first"))
-    kept = docs.join(first, docs[key] == F.col("_first"), "left_semi").dropDuplicates([key])
+    name = free_name(docs, "first_of_group")
+    first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(name))
+    kept = docs.join(first, F.col(key) == F.col(name), "left_semi").dropDuplicates([key])
     return kept.unionByName(docs.where(F.col(key).isNull()))

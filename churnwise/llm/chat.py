@@ -119,15 +119,16 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = 5_
     Returns the conversation, ``position`` (chunk and place in it, for
     ordering), the turn number, the given and the repaired role, ``merged``,
     the role of an empty turn ``inserted`` before, and ``rendered``.  Turns
-    are ordered by number, then role and text; those without a number come
+    are ordered by number, then role and a hash of the text; those without a number come
     last.  Repeated turns are turns like others and get merged.  A null text
     is empty; turns without a conversation are one conversation.
     """
     kind, number = (turns.schema[c].dataType.simpleString() for c in (conversation, turn))
     rows = turns.select(F.col(conversation).alias("conv"), F.coalesce(F.floor(F.col(turn) / chunk_turns).cast("long"),
                                                                       F.lit((1 << 63) - 1)).alias("chunk"),
-                        F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
-    order = [F.col("turn").asc_nulls_last(), "role", "text"]
+                        F.col(turn).alias("turn"), F.col(role).alias("role"), F.xxhash64(text).alias("tie"),
+                        F.col(text).alias("text"))
+    order = [F.col("turn").asc_nulls_last(), "role", "tie"]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -181,13 +182,13 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = 5_
         .withColumn("turn", F.col("turn").cast("long" if turn_type == pa.int64() else "int"))
     conv_sql = "long" if conv_type == pa.int64() else "string"
     n = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tables = rows.select("conv", "chunk", "role", "turn", "text").repartition(n, "conv", "chunk") \
+    tables = rows.drop("text").repartition(n, "conv", "chunk") \
         .sortWithinPartitions("conv", "chunk", *order).select("conv", "chunk", "role") \
         .mapInArrow(reduce_chunks, f"conv {conv_sql}, chunk long, costs array<double>")
     ends = tables.repartition(n, "conv").sortWithinPartitions("conv", "chunk").mapInArrow(
         settle_cuts, f"_conv {conv_sql}, _chunk long, first int, last int, opens boolean, closes boolean")
     return rows.join(ends, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk"))) \
-        .drop("_conv", "_chunk").repartition(n, "conv", "chunk").sortWithinPartitions("conv", "chunk", *order) \
+        .drop("_conv", "_chunk").repartition(n, "conv", "chunk").sortWithinPartitions("conv", "chunk", *order).drop("tie") \
         .mapInArrow(repair_chunks, f"conv {conv_sql}, chunk long, place int, turn {number}, role string, "
                                    "repaired_role string, merged boolean, inserted string, rendered string") \
         .select(F.col("conv").alias(conversation), F.struct("chunk", "place").alias("position"), "turn", "role",

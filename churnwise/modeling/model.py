@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -26,7 +26,7 @@ from churnwise.modeling.preparation import Preparation, fit_preparation
 from churnwise.modeling.trees import Tree, learning_rows, read_trees, round_losses
 from churnwise.operators import splits as SP
 from churnwise.operators.panel import mature_window
-from churnwise.session import materialise, work_dir
+from churnwise.session import materialise, stored_for_fitting, work_dir
 from churnwise.spec import TARGET, SplitSpec
 
 
@@ -34,17 +34,18 @@ from churnwise.spec import TARGET, SplitSpec
 class TrainConfig:
     """Boosting settings; ``borders`` split candidates per feature (maxBins = borders + 1).
 
-    ``max_rounds`` rounds are fitted on the training parents; the validation
-    parents then pick the round with the best AUC and the model is refitted
-    with that many rounds (the boosting path is deterministic, so the refit
-    equals the truncated ensemble).
+    Up to ``max_rounds`` rounds are fitted on the training parents; the
+    validation parents pick the round with the best AUC and the model is
+    refitted with that many rounds (the boosting path is deterministic, so the
+    refit equals the truncated ensemble).  The first fit has ``first_rounds``;
+    as long as the best round lies in the later half, twice as many are fitted.
     """
 
-    max_rounds: int = 100
+    max_rounds: int = 500
+    first_rounds: int = 50
     depth: int = 4
     learning_rate: float = 0.1
     borders: int = 40
-    validation_tol: float = 0.0
     subsample: float = 1.0
     seed: int = 0
     churn_weight: float = 12.0
@@ -63,7 +64,7 @@ class ModelInfo:
     n_train_rows: int = 0
     n_validation_rows: int = 0
     validation_auc: float | None = None
-    extra: dict = field(default_factory=dict)
+    has_curve: bool = False
 
 
 def modelling_rows(frame: DataFrame, split: SplitSpec = SplitSpec()) -> DataFrame:
@@ -78,16 +79,12 @@ def modelling_rows(frame: DataFrame, split: SplitSpec = SplitSpec()) -> DataFram
     return assigned.unionByName(oot).drop("_period")
 
 
-def _gbt(config: TrainConfig, rounds: int, validation: bool) -> GBTClassifier:
-    gbt = GBTClassifier(labelCol="_label", featuresCol="features", weightCol="_weight",
-                        maxIter=rounds, maxDepth=config.depth, stepSize=config.learning_rate,
-                        maxBins=config.borders + 1, subsamplingRate=config.subsample,
-                        featureSubsetStrategy="all", seed=config.seed, lossType="logistic",
-                        predictionCol="_gbt_class")
-    if validation:
-        gbt = gbt.setValidationIndicatorCol("_is_validation")
-        gbt._set(validationTol=config.validation_tol)
-    return gbt
+def _gbt(config: TrainConfig, rounds: int) -> GBTClassifier:
+    return GBTClassifier(labelCol="_label", featuresCol="features", weightCol="_weight",
+                         maxIter=rounds, maxDepth=config.depth, stepSize=config.learning_rate,
+                         maxBins=config.borders + 1, subsamplingRate=config.subsample,
+                         featureSubsetStrategy="all", seed=config.seed, lossType="logistic",
+                         predictionCol="_gbt_class")
 
 
 def _gbt_path(spark: SparkSession, model: GBTClassificationModel) -> str:
@@ -148,22 +145,26 @@ def train_churn_model(frame: DataFrame, roles: dict[str, str], config: TrainConf
     assembler = VectorAssembler(inputCols=prep.prepared_columns(), outputCol="features", handleInvalid="keep")
     weight = F.when(F.col(TARGET) == 1, F.lit(float(config.churn_weight))).otherwise(F.lit(1.0))
     prepared = assembler.transform(prep.transformer().transform(rows)).select(
-        "*", F.col(TARGET).cast("double").alias("_label"), weight.alias("_weight"),
-        (F.col("split") == "validation").alias("_is_validation"))
-    prepared = materialise(prepared)
+        "*", F.col(TARGET).cast("double").alias("_label"), weight.alias("_weight"))
+    prepared = stored_for_fitting(prepared)
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     fit_rows = prepared.filter(F.col("split") == "train")
-    first = _gbt(config, config.max_rounds, False).fit(fit_rows)
-    fitted = len(first.trees)
-    trees = read_trees(spark, _gbt_path(spark, first), list(first.treeWeights))
-    curve = learning_curve(spark, trees, prepared, features) if with_curve else None
-    best_round, best_auc = fitted, None
-    if curve is not None:
-        best = curve.filter(F.col("validation_auc").isNotNull()).orderBy(
-            F.col("validation_auc").desc(), F.col("round")).limit(1).collect()
-        if best:
-            best_round, best_auc = int(best[0]["round"]), float(best[0]["validation_auc"])
-    gbt = first if best_round == fitted else _gbt(config, best_round, False).fit(fit_rows)
+    rounds, curve = min(config.first_rounds, config.max_rounds) if with_curve else config.max_rounds, None
+    while True:
+        first = _gbt(config, rounds).fit(fit_rows)
+        fitted, best_round, best_auc = len(first.trees), len(first.trees), None
+        if with_curve:
+            trees = read_trees(spark, _gbt_path(spark, first), list(first.treeWeights))
+            curve = materialise(learning_curve(spark, trees, prepared, features))
+            best = curve.filter(F.col("validation_auc").isNotNull()).orderBy(
+                F.col("validation_auc").desc(), F.col("round")).limit(1).collect()
+            if best:
+                best_round, best_auc = int(best[0]["round"]), float(best[0]["validation_auc"])
+        # The best round must lie well behind the last one before more rounds count as pointless.
+        if rounds >= config.max_rounds or best_auc is None or 2 * best_round <= fitted:
+            break
+        rounds = min(2 * rounds, config.max_rounds)
+    gbt = first if best_round == fitted else _gbt(config, best_round).fit(fit_rows)
     train_scored = gbt.transform(prepared.filter(F.col("split") == "train"))
     cal_weight = F.when(F.col(TARGET) == 1, F.lit(float(config.calibration_weight))).otherwise(F.lit(1.0))
     calibrator = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="_label",
@@ -172,7 +173,8 @@ def train_churn_model(frame: DataFrame, roles: dict[str, str], config: TrainConf
     pipeline = PipelineModel(stages=[prep.transformer(), assembler, gbt, calibrator])
     info = ModelInfo(features=features, preparation=prep.to_json(), config=asdict(config),
                      best_round=best_round, fitted_rounds=fitted, n_train_rows=counts.get("train", 0),
-                     n_validation_rows=counts.get("validation", 0), validation_auc=best_auc)
+                     n_validation_rows=counts.get("validation", 0), validation_auc=best_auc,
+                     has_curve=curve is not None)
     return TrainedModel(pipeline=pipeline, info=info, rows=rows, curve=curve)
 
 
@@ -191,6 +193,8 @@ def save_model(model: TrainedModel, path: str) -> str:
     spark = model.rows.sparkSession
     spark.createDataFrame([(json.dumps(asdict(model.info)),)], "info string").coalesce(1).write.parquet(
         f"{path}/info")
+    if model.curve is not None:
+        model.curve.coalesce(1).write.parquet(f"{path}/curve")
     model.path = path
     return path
 
@@ -199,7 +203,8 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
     """Load a saved model in any job; the rows of its training run are not part of it."""
     pipeline = PipelineModel.load(f"{path}/pipeline")
     info = ModelInfo(**json.loads(spark.read.parquet(f"{path}/info").first()["info"]))
-    return TrainedModel(pipeline=pipeline, info=info, rows=None, path=path)
+    curve = spark.read.parquet(f"{path}/curve") if info.has_curve else None
+    return TrainedModel(pipeline=pipeline, info=info, rows=None, curve=curve, path=path)
 
 
 def model_trees(spark: SparkSession, model: TrainedModel) -> list[Tree]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,19 +18,19 @@ from pyspark.sql import functions as F
 from churnwise.modeling.evaluate import auc_by
 from churnwise.modeling.preparation import PREFIX
 
-LABEL, WEIGHT = "_label", "_weight"
+LABEL, WEIGHT, STOPS = "_label", "_weight", "_stops"
 
 
-def gbt_trial(rounds: int = 20, depth: int = 3, learning_rate: float = 0.1, borders: int = 40, seed: int = 0):
-    """A small weighted boosted-tree estimator for selection trials."""
-    return GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=rounds,
-                         maxDepth=depth, stepSize=learning_rate, maxBins=borders + 1, seed=seed)
+def gbt_trial(rounds: int = 500, depth: int = 4, learning_rate: float = 0.1, borders: int = 40, seed: int = 0):
+    """Boosted trees as the churn model has them.
 
-
-def logistic_trial(reg: float = 0.01):
-    """A weighted logistic regression for wide searches (many cheap fits)."""
-    return LogisticRegression(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=15,
-                              regParam=reg, standardization=True)
+    A fifth of the parents of the rows it is fitted on decide when to stop: at
+    the first round that does not lower their loss, or after ``rounds``.
+    """
+    trees = GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=rounds, maxDepth=depth,
+                          stepSize=learning_rate, maxBins=borders + 1, seed=seed, validationIndicatorCol=STOPS)
+    # The default tolerance of 0.01 stops most fits after their first tree.
+    return trees._set(validationTol=0.0)
 
 
 def gaussian_bayes_trial():
@@ -44,6 +44,9 @@ def forest(trees: int = 100, depth: int = 5, seed: int = 0):
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
+    """Rows with their feature vector, and whether their parent is one of those that decide when boosting stops."""
+    if STOPS not in df.columns:
+        df = df.withColumn(STOPS, F.pmod(F.xxhash64("parent_id"), F.lit(5)) == 0)
     cols = [f"{PREFIX}{f}" for f in features]
     return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(df)
 

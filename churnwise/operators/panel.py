@@ -135,17 +135,20 @@ def first_seen(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
                                    F.min_by("arr", "month").alias("first_arr"))
 
 
-def latest_month_rows(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
-    """Grains of the newest closed month at the scoring lag, with their ARR."""
-    grain = (active_rows(panel, spec, lag=spec.score_lag)
-             .groupBy(*GRAIN).agg(_sum_whole("arr").alias("arr")))
-    return latest_month(grain)
+def newest_active_rows(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """Active rows of the newest closed month at the scoring lag.
+
+    A small aggregate finds the month; as a literal it then prunes the scan,
+    so no older month is read.  Without any active row the result is empty.
+    """
+    newest = (active_rows(panel, spec, lag=spec.score_lag, dedupe=False)
+              .agg(F.max("month").alias("month")).first()["month"])
+    return active_rows(panel.filter(F.col("month") == F.lit(newest).cast("date")), spec, lag=spec.score_lag)
 
 
-def latest_month(df: DataFrame, col: str = "month") -> DataFrame:
-    """Rows of the latest ``col`` value (a one-row aggregate joined back)."""
-    newest = df.agg(F.max(col).alias("_latest"))
-    return df.join(F.broadcast(newest), F.col(col) == F.col("_latest")).drop("_latest")
+def latest_month_rows(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """Grains of the newest closed month at the scoring lag, with their ARR."""
+    return newest_active_rows(panel, spec).groupBy(*GRAIN).agg(_sum_whole("arr").alias("arr"))
 
 
 def mature_window(labelled: DataFrame, start: dt.date, horizon: int = 12) -> DataFrame:

@@ -95,16 +95,27 @@ def infer_roles(df: DataFrame, id_cols=ID_COLUMNS, label: str = TARGET,
     return spark.createDataFrame(rows, "column_name string, role string, distinct_with_null bigint")
 
 
-def one_hot_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each one-hot column (a feature-sized vocabulary)."""
+def one_hot_levels(df: DataFrame, cols: list[str], max_levels: int = 1_000) -> dict[str, list[str]]:
+    """Distinct non-NULL values of each one-hot column, in order.
+
+    Every level becomes a column, so a column with more than ``max_levels`` of
+    them, or with two levels that would share a name, is an error.
+    """
     if not cols:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
     rows = (df.select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("v").isNotNull())
-            .distinct().collect())
+            .distinct().limit(max_levels * len(cols) + 1).collect())
     levels: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         levels[r["c"]].append(r["v"])
+    for c, values in levels.items():
+        if len(values) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} levels")
+        names: dict[str, str] = {}
+        for v in values:
+            if names.setdefault(level_suffix(v), v) != v:
+                raise ValueError(f"levels {names[level_suffix(v)]!r} and {v!r} of {c} would share a column name")
     return {c: sorted(v) for c, v in levels.items()}
 
 

@@ -70,7 +70,7 @@ GROUP_SPLIT_SQL = GROUP_CTES + "\nSELECT parent_id, CAST(ever_churned AS INTEGER
 CLASS_WEIGHTS_SQL = GROUP_CTES + """
 SELECT product_family, product_group, parent_id, child_id, month, customer_or_product_churn,
        CAST(CASE WHEN customer_or_product_churn = 1 THEN 12.0 ELSE 1.0 END AS DOUBLE) AS weight
-FROM it WHERE parent_id IN (SELECT parent_id FROM gs WHERE split = 'train')
+FROM mf WHERE parent_id IN (SELECT parent_id FROM gs WHERE split = 'train')
 """
 
 DEDUPE_GRAIN_SQL = PANEL_CTES + """,

@@ -75,17 +75,22 @@ def labelled_grain(spark: SparkSession, root: str) -> DataFrame:
     Rows without a parent or child id are set aside in a quarantine table,
     and the result is checked to hold each grain once.
     """
-    from churnwise.sources.publish import fresh_target, publish
+    from churnwise.sources.publish import fresh_target, publish, table_target
 
     from churnwise.session import materialise
 
     usable, quarantined = P.quarantine(read_panel(spark, root))
-    publish(quarantined, fresh_target(spark, "panel_quarantine"))
+    publish(quarantined, table_target(spark, root, "panel_quarantine"))
     out = materialise(L.labelled_grain(usable, SPEC))
     P.assert_unique(out, list(GRAIN))
     return out
 
 
+def accountancy_labelled_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled grain of the Accountancy line, by the same rules."""
+    return L.labelled_grain(read_panel(spark, root), PanelSpec(division="Accountancy"))
+
+
 def first_seen(spark: SparkSession, root: str) -> DataFrame:
     """First active month and its ARR per customer-product."""
     return P.first_seen(read_panel(spark, root), SPEC)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import features as FT
 from churnwise.operators import labels as L
 from churnwise.operators import panel as P
-from churnwise.sources.publish import fresh_target, publish, read_latest
+from churnwise.sources.publish import publish, read_latest, table_target
 from churnwise.sources.tables import read_panel, read_profile
 from churnwise.spec import GRAIN, LABELS, PanelSpec, ProfileSpec
 
@@ -57,6 +57,12 @@ def customer_totals(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*GRAIN, "child_total_arr", "no_of_product_groups")
 
 
+def customer_totals_before_blackout(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows with their child's totals over all its products, those about to lapse included."""
+    grain = L.grain_with_history(read_panel(spark, root), SPEC).filter(F.col("month") >= F.lit(SPEC.min_month))
+    return L.apply_labels(FT.with_customer_totals(grain), SPEC).select(*GRAIN, "child_total_arr", "no_of_product_groups")
+
+
 def enrich_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled row with its parent's profile of the same month."""
     lg = L.labelled_grain(read_panel(spark, root), SPEC)
@@ -86,7 +92,7 @@ def fill_zero(spark: SparkSession, root: str) -> DataFrame:
 def model_features(spark: SparkSession, root: str) -> DataFrame:
     """The modelling matrix, written partitioned by month and read back."""
     frame = model_frame(read_panel(spark, root), read_profile(spark, root), SPEC)
-    target = fresh_target(spark, "model_features")
+    target = table_target(spark, root, "model_features")
     publish(frame, target, partition_by=["month"])
     return read_latest(spark, target).select(*FT.MODEL_COLUMNS)
 

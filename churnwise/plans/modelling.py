@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,61 +12,73 @@ from churnwise.modeling.evaluate import auc_by
 from churnwise.modeling.preparation import PREFIX
 from churnwise.modeling.trees import explain
 from churnwise.operators import features as FT
-from churnwise.operators import labels as L
 from churnwise.operators import panel as P
 from churnwise.operators import splits as SP
+from churnwise.operators.consolidate import consolidate
 from churnwise.plans import prep as PP
-from churnwise.session import materialise, work_dir
-from churnwise.sources.publish import fresh_target, latest_commit, publish, read_latest
-from churnwise.sources.tables import read_panel, read_profile
+from churnwise.session import materialise
+from churnwise.sources.publish import latest_commit, publish, read_latest, table_target
+from churnwise.sources.tables import inputs_version, read_panel, read_profile
 from churnwise.spec import GRAIN, TARGET, PanelSpec, ProfileSpec, SplitSpec
 
 SPEC = PanelSpec()
 SPLIT = SplitSpec()
 PROFILE = ProfileSpec()
-_TRAINED: dict[tuple[str, str], M.TrainedModel] = {}
+MODEL_TABLES = ("revenue_snowball", "customer_profile")
+_TRAINED: dict[str, tuple[str, M.TrainedModel]] = {}
 
 
 def _registry(spark: SparkSession, root: str, spec: PanelSpec) -> str:
-    key = hashlib.sha1(f"{root}|{spec.division}".encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/model_registry/{key}"
+    """Where the line's models are registered; settings of another kind of model register elsewhere."""
+    return table_target(spark, root, f"churn_model_{spec.division}", repr(M.TrainConfig()))
 
 
 def retrain(spark: SparkSession, root: str, config: M.TrainConfig = M.TrainConfig(), spec: PanelSpec = SPEC,
             profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
-    """Fit, calibrate and save the churn model of one business line; register it."""
+    """Fit, calibrate and save the churn model of one business line; register it for later jobs."""
     frame = PP.matrix(spark, root, spec, profile_spec)
     model = M.train_churn_model(frame, PP.roles_of(frame), config, SPLIT)
-    path = fresh_target(spark, "churn_model")
-    M.save_model(model, path)
-    publish(spark.createDataFrame([(path,)], "model_path string"), _registry(spark, root, spec))
-    _TRAINED[(work_dir(spark), root, spec.division)] = model
+    registry, inputs = _registry(spark, root, spec), inputs_version(spark, root, *MODEL_TABLES)
+    M.save_model(model, f"{registry}/model-{uuid.uuid4().hex[:12]}")
+    publish(spark.createDataFrame([(model.path, inputs)], "model_path string, inputs string"), registry)
+    _TRAINED[registry] = (inputs, model)
     return model
 
 
-def trained_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
-                  profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
-    """The model trained in this job, else the latest registered one, else a new fit."""
-    key = (work_dir(spark), root, spec.division)
-    if key in _TRAINED:
-        return _TRAINED[key]
+def trained_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC, profile_spec: ProfileSpec = PROFILE,
+                  same_inputs: bool = True) -> M.TrainedModel:
+    """The line's model from this job or the newest one that any job registered, else a new fit.
+
+    Research needs a model of the very tables it reports on.  Scoring
+    (``same_inputs`` false) takes the newest model whatever has been loaded
+    since it was trained.
+    """
     registry = _registry(spark, root, spec)
+    inputs = inputs_version(spark, root, *MODEL_TABLES) if same_inputs else None
+    if registry in _TRAINED and inputs in (None, _TRAINED[registry][0]):
+        return _TRAINED[registry][1]
     if latest_commit(spark, registry) is not None:
-        path = read_latest(spark, registry).first()["model_path"]
-        model = M.load_model(spark, path)
-        frame = PP.matrix(spark, root, spec, profile_spec)
-        model.rows = materialise(M.modelling_rows(frame, SPLIT))
-        _TRAINED[key] = model
-        return model
+        saved = read_latest(spark, registry).first()
+        if inputs in (None, saved["inputs"]):
+            model = M.load_model(spark, saved["model_path"])
+            _TRAINED[registry] = (saved["inputs"], model)
+            return model
     return retrain(spark, root, spec=spec, profile_spec=profile_spec)
 
 
+def training_run_rows(spark: SparkSession, root: str, m: M.TrainedModel) -> DataFrame:
+    """The mature labelled rows with the model's split; rebuilt for a model that another job trained."""
+    if m.rows is None:
+        m.rows = materialise(M.modelling_rows(PP.matrix(spark, root), SPLIT))
+    return m.rows
+
+
 def retrain_churn_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the model; discrimination of the calibrated probability per split."""
     model = retrain(spark, root)
     scored = model.score(model.rows)
     report = M.evaluation(model, scored).select("split", "n_rows", "n_positive", "auc")
-    target = fresh_target(spark, "model_evaluation")
+    target = table_target(spark, root, "model_evaluation")
     publish(report, target)
     return read_latest(spark, target)
 
@@ -82,10 +94,7 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Log-loss and validation AUC after every boosting round of the fit before truncation."""
-    m = trained_model(spark, root)
-    if m.curve is None:
-        m = retrain(spark, root)
-    return m.curve
+    return trained_model(spark, root).curve
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -98,13 +107,10 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
-def saved_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
-                profile_spec: ProfileSpec = PROFILE) -> M.TrainedModel:
+def saved_model(spark: SparkSession, root: str, spec: PanelSpec = SPEC, profile_spec: ProfileSpec = PROFILE,
+                same_inputs: bool = True) -> M.TrainedModel:
     """The line's model as loaded back from storage (model, calibrator and preparation together)."""
-    m = trained_model(spark, root, spec, profile_spec)
-    loaded = M.load_model(spark, m.path)
-    loaded.rows = m.rows
-    return loaded
+    return M.load_model(spark, trained_model(spark, root, spec, profile_spec, same_inputs).path)
 
 
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -118,10 +124,8 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-time probabilities from the model in memory and from the copy loaded back."""
     m = trained_model(spark, root)
-    if m.path is None:
-        M.save_model(m, fresh_target(spark, "churn_model"))
     loaded = M.load_model(spark, m.path)
-    rows = m.rows.filter(F.col("split") == "out_of_time").select(*[c for c in m.rows.columns if c != "split"])
+    rows = training_run_rows(spark, root, m).filter(F.col("split") == "out_of_time").drop("split")
     before = m.score(rows).select(*GRAIN, F.col("calibrated_probability").alias("prob_before"))
     after = loaded.score(rows).select(*GRAIN, F.col("calibrated_probability").alias("prob_after"))
     return before.join(after, [before[c].eqNullSafe(after[c]) for c in GRAIN]).select(
@@ -144,8 +148,7 @@ def probability_report(spark: SparkSession, root: str) -> DataFrame:
 def scoring_frame(panel: DataFrame, profile: DataFrame, spec: PanelSpec = SPEC,
                   profile_spec: ProfileSpec = PROFILE) -> DataFrame:
     """The latest closed month at the scoring lag, one row per grain, with model inputs."""
-    grain = L.grain_with_history(panel, spec, lag=spec.score_lag)
-    latest = FT.with_revenue_change(P.latest_month(grain))
+    latest = FT.with_revenue_change(P.collapse_to_grain(P.newest_active_rows(panel, spec)))
     enriched = FT.enrich_profile(latest, FT.profile_of_line(profile, profile_spec))
     return enriched.select(*[c for c in FT.MODEL_COLUMNS if c != TARGET])
 
@@ -179,18 +182,23 @@ def _long(df: DataFrame, features: list[str], keep: list[str], arrays: list[str]
 def refresh_scores(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
                    profile_spec: ProfileSpec = PROFILE) -> tuple[M.TrainedModel, DataFrame]:
     """The latest month of one line scored and explained with that line's saved model."""
-    m = saved_model(spark, root, spec, profile_spec)
+    m = saved_model(spark, root, spec, profile_spec, same_inputs=False)
     rows = scoring_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec)
     return m, materialise(_rescaled(_explained(spark, m, rows, list(rows.columns))))
 
 
 def refresh_churn_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Latest month scored: probabilities and base value; wide and long tables published."""
-    m, scored = refresh_scores(spark, root)
+    return publish_scores(spark, root)
+
+
+def publish_scores(spark: SparkSession, root: str, spec: PanelSpec = SPEC, profile_spec: ProfileSpec = PROFILE) -> DataFrame:
+    """Score the newest month of one line and replace its published predictions and explanations; returns the former."""
+    m, scored = refresh_scores(spark, root, spec, profile_spec)
     wide = scored.select(*GRAIN, F.col("raw_probability").alias("non_cal_churn_prob"),
                          F.col("calibrated_probability").alias("churn_probability"), "expected_value")
-    publish(explanations_table(m, scored), fresh_target(spark, "explanations_long"))
-    target = fresh_target(spark, "predictions_wide")
+    publish(explanations_table(m, scored), table_target(spark, root, f"explanations_long_{spec.division}"))
+    target = table_target(spark, root, f"predictions_wide_{spec.division}")
     publish(wide, target)
     return read_latest(spark, target)
 
@@ -222,7 +230,7 @@ def rescale_shap(spark: SparkSession, root: str) -> DataFrame:
 def explanations_long(spark: SparkSession, root: str) -> DataFrame:
     """The long explanation table of the latest month, published and read back."""
     m, scored = refresh_scores(spark, root)
-    target = fresh_target(spark, "explanations_long")
+    target = table_target(spark, root, f"explanations_long_{SPEC.division}")
     publish(explanations_table(m, scored), target)
     return read_latest(spark, target)
 
@@ -259,7 +267,7 @@ def export_research_predictions(spark: SparkSession, root: str) -> DataFrame:
                      F.col("raw_probability").alias("non_cal_churn_prob"), "expected_value",
                      *[F.col("research")[i].alias(f"shap_{f}") for i, f in enumerate(feats)])
     long = _long(ex, feats, [*GRAIN, "split"], ["research"])
-    target = fresh_target(spark, "research_predictions")
+    target = table_target(spark, root, "research_predictions")
     publish(wide, f"{target}/wide")
     publish(long, f"{target}/long")
     publish(_summary(m, ex), f"{target}/average")
@@ -293,37 +301,35 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
         "split", "n_rows", "n_positive", "auc_score", "auc_class")
 
 
-LINES = {"HCM": (PanelSpec(division="HCM"), ProfileSpec(division="HCM")),
-         "Accountancy": (PanelSpec(division="Accountancy", excluded_families=()),
-                         ProfileSpec(division="Accountancy"))}
+LINES = {line: (PanelSpec(division=line), ProfileSpec(division=line)) for line in ("HCM", "Accountancy")}
+
+
+def consolidate_features(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling matrix of both lines in one published table, tagged by line."""
+    target = table_target(spark, root, "consolidated_features")
+    publish(consolidate({line: PP.matrix(spark, root, *specs) for line, specs in LINES.items()}), target)
+    return read_latest(spark, target)
 
 
 def consolidate_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Both lines' predictions, explanations, renewals and feature importances unioned by name, tagged by line.
+    """Both lines' published predictions, explanations, renewals and features unioned by name, tagged by line.
 
-    Each line is scored with its own saved model; the four consolidated
-    tables are published, and the consolidated predictions are returned.
+    Each line's published tables are read as they are; a line that has none
+    yet is scored first.  All four consolidated tables are replaced, and the
+    predictions are returned.
     """
-    from churnwise.operators.consolidate import broadcast_if_small, consolidate
-    from churnwise.sources.tables import read_table
-
-    predictions, explanations, renewals, importances = {}, {}, {}, {}
-    catalogue = read_table(spark, root, "product_catalogue").select(
-        "product_group", F.col("product_division").alias("_line"))
-    renewal_rows = read_table(spark, root, "renewal_events").join(broadcast_if_small(catalogue), "product_group")
-    for line, (spec, profile_spec) in LINES.items():
-        m, scored = refresh_scores(spark, root, spec, profile_spec)
-        predictions[line] = scored.select(*GRAIN, F.col("raw_probability").alias("non_cal_churn_prob"),
-                                          F.col("calibrated_probability").alias("churn_probability"),
-                                          "expected_value")
-        explanations[line] = explanations_table(m, scored)
-        renewals[line] = renewal_rows.filter(F.col("_line") == line).drop("_line")
-        imp = m.gbt.featureImportances.toArray().tolist()
-        importances[line] = spark.createDataFrame(
-            [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(m.info.features)],
-            "feature string, importance double")
-    base = fresh_target(spark, "consolidated")
-    for name, tables in (("explanations", explanations), ("renewals", renewals), ("features", importances)):
-        publish(consolidate(tables), f"{base}/{name}")
-    publish(consolidate(predictions), f"{base}/predictions")
-    return read_latest(spark, f"{base}/predictions")
+    from churnwise.plans.publishing import consolidate_renewals
+
+    tables: dict[str, dict[str, DataFrame]] = {"explanations": {}, "predictions": {}}
+    for line, specs in LINES.items():
+        wide, long = (table_target(spark, root, f"{name}_{line}") for name in ("predictions_wide", "explanations_long"))
+        if latest_commit(spark, wide) is None or latest_commit(spark, long) is None:
+            publish_scores(spark, root, *specs)
+        tables["predictions"][line] = read_latest(spark, wide)
+        tables["explanations"][line] = read_latest(spark, long)
+    consolidate_renewals(spark, root)
+    consolidate_features(spark, root)
+    for name, by_line in tables.items():
+        target = table_target(spark, root, f"consolidated_{name}")
+        publish(consolidate(by_line), target)
+    return read_latest(spark, target)

@@ -9,23 +9,42 @@ from pyspark.sql import functions as F
 from churnwise.operators import prep as PR
 from churnwise.operators import splits as SP
 from churnwise.plans.features import model_frame
-from churnwise.session import materialise
-from churnwise.sources.tables import read_panel, read_profile
+from churnwise.session import materialise, work_dir
+from churnwise.sources.publish import fresh_target
+from churnwise.sources.tables import inputs_version, read_panel, read_profile
 from churnwise.spec import GRAIN, TARGET, PanelSpec, ProfileSpec, SplitSpec
 
 SPEC = PanelSpec()
 SPLIT = SplitSpec()
+_MATRIX: dict[str, str] = {}
+_ROLES: dict[str, dict[str, str]] = {}
 
 
 def matrix(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
            profile_spec: ProfileSpec = ProfileSpec()) -> DataFrame:
-    """The modelling matrix, checkpointed: role inference and every fit reuse it."""
-    return materialise(model_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec))
+    """The modelling matrix, built once per job and state of the tables.
+
+    It is kept as Parquet in the work folder, so every reader takes only the
+    columns it needs.
+    """
+    state = inputs_version(spark, root, "revenue_snowball", "customer_profile")
+    key = repr((work_dir(spark), root, state, spec, profile_spec))
+    if key not in _MATRIX:
+        path = fresh_target(spark, "matrix")
+        model_frame(read_panel(spark, root), read_profile(spark, root), spec, profile_spec).write.parquet(path)
+        _MATRIX[key] = path
+    return spark.read.parquet(_MATRIX[key])
 
 
 def roles_of(frame: DataFrame) -> dict[str, str]:
-    """Column name to role (a feature-sized table brought to the driver)."""
-    return {r["column_name"]: r["role"] for r in PR.infer_roles(frame).collect()}
+    """Column name to role; found once for a stored matrix (a feature-sized table on the driver)."""
+    key = "|".join(sorted(frame.inputFiles()))
+    if not key or key not in _ROLES:
+        roles = {r["column_name"]: r["role"] for r in PR.infer_roles(frame).collect()}
+        if not key:
+            return roles
+        _ROLES[key] = roles
+    return dict(_ROLES[key])
 
 
 def columns_with(roles: dict[str, str], role: str) -> list[str]:

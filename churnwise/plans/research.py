@@ -10,8 +10,8 @@ from churnwise.operators import labels as L
 from churnwise.operators import panel as P
 from churnwise.operators import segments as SG
 from churnwise.operators import splits as SP
-from churnwise.plans.features import model_frame
-from churnwise.sources.publish import fresh_target, publish, read_latest
+from churnwise.plans.prep import matrix
+from churnwise.sources.publish import publish, read_latest, table_target
 from churnwise.sources.tables import read_panel, read_profile
 from churnwise.spec import GRAIN, LABELS, TARGET, PanelSpec, ProfileSpec, SplitSpec
 
@@ -38,7 +38,7 @@ def load_stage(spark: SparkSession, target: str, split: str) -> DataFrame:
 def research_split_stages(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled month in train, test or out of time, saved as stages and read back."""
     rows = split_rows(read_panel(spark, root))
-    target = fresh_target(spark, "research_stages")
+    target = table_target(spark, root, "research_stages")
     save_stages(rows.select(*GRAIN, "split"), target)
     stages = read_latest(spark, target)
     overlap = (stages.filter(F.col("split").isin("train", "test")).groupBy("parent_id")
@@ -51,7 +51,7 @@ def research_split_stages(spark: SparkSession, root: str) -> DataFrame:
 def stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The split matrix saved as stages partitioned by split; the train stage loaded back."""
     rows = split_rows(read_panel(spark, root)).select(*GRAIN, "arr", *LABELS, "split")
-    target = fresh_target(spark, "stages")
+    target = table_target(spark, root, "stages")
     save_stages(rows, target)
     save_stages(rows, target)
     return load_stage(spark, target, "train").select(*GRAIN, "arr", *LABELS)
@@ -59,13 +59,11 @@ def stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
     """Modelling rows tagged in_time or out_of_time."""
-    mf = model_frame(read_panel(spark, root), read_profile(spark, root), SPEC)
-    return SP.time_split(mf, SPLIT).select(*GRAIN, "period")
+    return SP.time_split(matrix(spark, root), SPLIT).select(*GRAIN, "period")
 
 
 def _in_time_model_rows(spark: SparkSession, root: str) -> DataFrame:
-    mf = model_frame(read_panel(spark, root), read_profile(spark, root), SPEC)
-    return SP.time_split(mf, SPLIT).filter(F.col("period") == "in_time")
+    return SP.time_split(matrix(spark, root), SPLIT).filter(F.col("period") == "in_time")
 
 
 def group_split(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +72,10 @@ def group_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows weighted 12 to 1 for churn."""
-    rows = _in_time_model_rows(spark, root)
-    parents = SP.group_split(rows, SPLIT).filter(F.col("split") == "train").select("parent_id")
+    """Rows of all months whose parent is in the training split, weighted 12 to 1 for churn."""
+    rows = matrix(spark, root)
+    in_time = SP.time_split(rows, SPLIT).filter(F.col("period") == "in_time")
+    parents = SP.group_split(in_time, SPLIT).filter(F.col("split") == "train").select("parent_id")
     train = rows.join(parents, "parent_id", "left_semi")
     return SP.class_weights(train, SPLIT.churn_weight).select(*GRAIN, TARGET, "weight")
 

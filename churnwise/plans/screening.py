@@ -11,7 +11,7 @@ from churnwise.operators import splits as SP
 from churnwise.operators import stats as ST
 from churnwise.plans import prep as PP
 from churnwise.session import materialise
-from churnwise.sources.publish import fresh_target
+from churnwise.sources.publish import table_target
 from churnwise.sources.report import read_report, write_report
 from churnwise.spec import SplitSpec
 
@@ -107,7 +107,7 @@ def prune_correlated(spark: SparkSession, root: str) -> DataFrame:
     """Kept features and the correlates each one stands for; written to the selection report."""
     s = Screening(spark, root)
     pruned = s.pruned()
-    target = fresh_target(spark, "selection_report")
+    target = table_target(spark, root, "substitute_map")
     write_report({"substitute_map": pruned,
                   "drop_log": pruned.select("kept_feature", F.explode("dropped").alias("dropped_feature"))},
                  target)
@@ -121,7 +121,7 @@ def feature_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     target scores, one row per ordered feature pair.
     """
     s = Screening(spark, root)
-    target = fresh_target(spark, "statistics_report")
+    target = table_target(spark, root, "statistics_report")
     write_report({"target_scores": s.screen(), "associations": s.associations(),
                   "contingency": s.contingency()}, target)
     scores = read_report(spark, target, "target_scores")

@@ -10,12 +10,15 @@ overwritten.  "Replacing" a table is publishing its next version.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from churnwise.session import output_dir, work_dir
 
 _COMMITS = T.StructType([
     T.StructField("version", T.IntegerType(), False),
@@ -27,12 +30,19 @@ _COMMITS = T.StructType([
 ])
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log that rows are appended to; empty before its first row.  Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def commits(spark: SparkSession, target: str) -> DataFrame:
     """The commit log of ``target``; empty when nothing was published yet."""
-    try:
-        return spark.read.schema(_COMMITS).parquet(f"{target}/_commits")
-    except AnalysisException:
-        return spark.createDataFrame([], _COMMITS)
+    return read_log(spark, f"{target}/_commits", _COMMITS)
 
 
 def latest_commit(spark: SparkSession, target: str) -> dict | None:
@@ -93,8 +103,16 @@ def read_numbered(spark: SparkSession, target: str, version: int) -> DataFrame:
     return read_version(spark, rows[0].asDict())
 
 
-def fresh_target(spark: SparkSession, name: str) -> str:
-    """A new folder name under the session's shared work folder."""
-    from churnwise.session import work_dir
+def table_target(spark: SparkSession, root: str, name: str, *state: str) -> str:
+    """Where the named result of the tables under ``root`` is published, in every job.
+
+    ``state`` ties a result to more than its name, such as the version of its
+    inputs or its settings: another state is another place.
+    """
+    key = hashlib.sha256("|".join([root.rstrip("/"), *state]).encode()).hexdigest()[:16]
+    return f"{output_dir(spark)}/{name}/{key}"
 
+
+def fresh_target(spark: SparkSession, name: str) -> str:
+    """A new folder name under the session's shared work folder, for what only this job needs."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,9 +8,11 @@ Column names are normalised to lower snake case on entry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import snake_case
+from churnwise.session import ship_package
 
 _S, _D, _DT, _I, _L, _B, _TS = (T.StringType(), T.DoubleType(), T.DateType(), T.IntegerType(),
                                 T.LongType(), T.BooleanType(), T.TimestampNTZType())
@@ -97,11 +99,19 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one warehouse table under ``root`` with its declared schema."""
+    ship_package(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return normalise_columns(reader.parquet(table_path(root, name)))
 
 
+def inputs_version(spark: SparkSession, root: str, *names: str) -> str:
+    """A short text that changes whenever a file of the named tables does (name, size or time); reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, n) for n in names])
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "revenue_snowball")
 

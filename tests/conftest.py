@@ -21,6 +21,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
+               .config("spark.churnwise.output.dir", tempfile.mkdtemp(prefix="churnwise-output-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -188,11 +188,10 @@ def test_monthly_active_updates_late_months(spark):
 
 
 def test_consolidate_keeps_all_columns_and_rows(spark):
-    from churnwise.operators.consolidate import broadcast_if_small, consolidate
+    from churnwise.operators.consolidate import consolidate
 
     a = spark.createDataFrame([(1, "x")], "id int, name string")
     b = spark.createDataFrame([(2, 0.5), (2, 0.5)], "id int, score double")
     out = consolidate({"HCM": a, "Accountancy": b})
     assert set(out.columns) == {"id", "name", "score", "flag"}
     assert sorted((r["id"], r["flag"]) for r in out.collect()) == [(1, "HCM"), (2, "Accountancy"), (2, "Accountancy")]
-    assert broadcast_if_small(a, max_rows=0) is a

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -33,11 +33,6 @@ def gbt_trial(rounds: int = 500, depth: int = 4, learning_rate: float = 0.1, bor
     return trees._set(validationTol=0.0)
 
 
-def gaussian_bayes_trial():
-    """A weighted Gaussian naive Bayes: one aggregation pass per fit, for searches with hundreds of fits."""
-    return NaiveBayes(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, modelType="gaussian")
-
-
 def forest(trees: int = 100, depth: int = 5, seed: int = 0):
     return RandomForestClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, numTrees=trees,
                                   maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.totals import rank_in_groups
 from churnwise.session import materialise
+from churnwise.sources.publish import fresh_target
 
 # Expected copies are whole numbers of this fraction of a copy, so sums are exact.
 UNIT = 10_000_000
@@ -62,10 +63,13 @@ def plan_copies(docs: DataFrame, size: str = "size", source: str = "source", key
     band = F.floor(4 * F.log2(F.col(size) + 1)).cast("long")
     bands = materialise(docs.groupBy(F.col(source).alias("source"), band.alias("band"))
                         .agg(F.sum(size).alias("words"), F.count(F.lit(1)).alias("n")))
+    path = fresh_target(docs.sparkSession, "mixture_plan")
     goals = targets(bands.groupBy("source").agg(F.sum("words").alias("source_size")), weights, cap)
-    plan = bands.join(goals.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))) \
+    bands.join(goals.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))) \
         .select(F.col("source").alias("_source"), F.col("band").alias("_band"), "source_size", "target",
-                F.ceil(F.col("n") / rows_per_task).alias("_parts"))
+                F.ceil(F.col("n") / rows_per_task).alias("_parts")).write.parquet(path)
+    # Read back, the plan's size is known, so Spark broadcasts it where it is small and moves no text for this join.
+    plan = docs.sparkSession.read.parquet(path)
     # Cells count up as sizes fall; a size band with many rows is split further by a hash of the key.
     placed = docs.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (band == F.col("_band"))) \
         .withColumn("_cell", F.lit(1 << 31) * -F.col("_band") + F.pmod(F.xxhash64(key), F.col("_parts"))) \
@@ -82,6 +86,8 @@ def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mixed corpus: every document repeated as often as it is taken, columns unchanged."""
     row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
     source, key = options.pop("source", "source"), options.pop("key", "doc_id")
+    # These rows carry their texts, so a task gets fewer of them.
+    options.setdefault("rows_per_task", 2_000)
     slim = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), row)
     return plan_copies(slim, "size", "source", "id", **options).where("copies > 0") \
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

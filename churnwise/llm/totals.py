@@ -20,15 +20,12 @@ def rank_in_groups(rows: DataFrame, groups: list[str], cell: str, order: list[Co
     first, so one task sorts one cell, and small per-cell counts give every
     cell its starting position.  Null group values form a group of their own.
     """
-    keys = [*groups, cell]
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*groups).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*[F.col(k).alias(f"_{k}") for k in keys],
-                          F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    inside = Window.partitionBy(*keys).orderBy(*order)
-    return rows.join(starts, same) \
-        .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1) \
-        .drop("_start", *[f"_{k}" for k in keys])
+    # One struct as the key joins null groups too, and the join and the ranking share one shuffle.
+    keyed = rows.withColumn("_at", F.struct(*groups, cell))
+    sizes = keyed.groupBy("_at").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*[F.col("_at")[g] for g in groups]).orderBy(F.col("_at")[cell]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("_at").alias("_of"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_at").orderBy(*order)
+    return keyed.join(starts, F.col("_at") == F.col("_of")) \
+        .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1).drop("_at", "_of", "_start")

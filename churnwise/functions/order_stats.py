@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.ranking import range_bucket
+
 _BUCKETS = 256
 
 
@@ -23,10 +25,11 @@ def kth_smallest(long: DataFrame, targets: DataFrame, group: str = "column_name"
     Returns (group, k, value); k outside 1..n gives no row.
     """
     counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = long.groupBy(group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_b"))
+    probs = [i / buckets for i in range(buckets + 1)]
+    bounds = long.groupBy(group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_b"),
+                                     F.count(F.lit(1)).alias("_size"))
     bucketed = (counts.join(F.broadcast(bounds), group)
-                .withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col(value)))).drop("_b"))
+                .withColumn("_k", range_bucket(F.col(value), F.col("_b"), F.col("_size"))).drop("_b", "_size"))
     totals = bucketed.groupBy(group, "_k").agg(F.sum("_c").alias("_n"))
     w = Window.partitionBy(group).orderBy("_k")
     totals = totals.withColumn("_hi", F.sum("_n").over(w)).withColumn("_lo", F.col("_hi") - F.col("_n"))

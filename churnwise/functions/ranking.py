@@ -40,6 +40,19 @@ def ceil_fraction(n: Column, fraction: float) -> Column:
     return F.floor((n * num + (den - 1)) / den).cast("long")
 
 
+def range_bucket(value: Column, bounds: Column, n: Column, rows_per_bucket: int = 1_000_000) -> Column:
+    """Order-preserving bucket of a number between ascending quantile ``bounds`` of ``n`` values.
+
+    Every stretch between two bounds is cut into as many equal ranges as its
+    share of the values needs, so buckets grow in number with the data.
+    """
+    place = F.size(F.filter(bounds, lambda b: b < value))
+    low, high = F.get(bounds, place - 1), F.get(bounds, place)
+    ranges = F.ceil(n / F.size(bounds) / rows_per_bucket)
+    inside = F.ceil(ranges * F.coalesce(F.try_divide(value - low, high - low), F.lit(0.0)))
+    return place.cast("long") * F.lit(1 << 32) + inside
+
+
 def hex_bucket(hex_col: Column, digits: int = 3) -> Column:
     """Order-preserving bucket of a lowercase hex string: its first ``digits`` characters."""
     return F.substring(hex_col, 1, digits)

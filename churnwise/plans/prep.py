@@ -36,14 +36,18 @@ def matrix(spark: SparkSession, root: str, spec: PanelSpec = SPEC,
     return spark.read.parquet(_MATRIX[key])
 
 
+def roles_in(rows: DataFrame) -> dict[str, str]:
+    """Column name to role, judged by just these rows (a feature-sized table on the driver)."""
+    return {r["column_name"]: r["role"] for r in PR.infer_roles(rows).collect()}
+
+
 def roles_of(frame: DataFrame) -> dict[str, str]:
-    """Column name to role; found once for a stored matrix (a feature-sized table on the driver)."""
+    """Column name to role for the whole stored matrix, found once."""
     key = "|".join(sorted(frame.inputFiles()))
-    if not key or key not in _ROLES:
-        roles = {r["column_name"]: r["role"] for r in PR.infer_roles(frame).collect()}
-        if not key:
-            return roles
-        _ROLES[key] = roles
+    if not key:
+        return roles_in(frame)
+    if key not in _ROLES:
+        _ROLES[key] = roles_in(frame)
     return dict(_ROLES[key])
 
 

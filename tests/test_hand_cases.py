@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.functions.distributions import chi2_sf, f_sf
+from churnwise.functions.ranking import range_bucket
 from churnwise.modeling.evaluate import auc_by, class_auc_by
 from churnwise.operators import labels as L
 from churnwise.operators import prep as PR
@@ -149,6 +150,17 @@ def test_auc_matches_brute_force_with_many_ties(spark):
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
 
 
+def test_value_buckets_keep_the_order_and_grow_with_the_data(spark):
+    values = [1.0, 1.0, 1.5, 2.0, 2.1, 3.0, 9.0, 9.5, 50.0, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    found = {}
+    for size in (1, 1000):
+        bucket = range_bucket(F.col("v"), F.array(F.lit(1.0), F.lit(10.0), F.lit(40.0)), F.lit(30), rows_per_bucket=size)
+        found[size] = [r.b for r in df.select("v", bucket.alias("b")).orderBy("v").collect()]
+        assert found[size] == sorted(found[size])
+    assert len(set(found[1])) > len(set(found[1000])) == 3
+
+
 def test_isotonic_example(spark):
     from pyspark.ml.regression import IsotonicRegression
 

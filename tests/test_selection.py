@@ -1,11 +1,16 @@
 """Accept rules of the selection loops with a stub scorer, and the seeded search."""
 
+import hashlib
+import os
+
 import numpy as np
 import pytest
 
 from churnwise.modeling import tuning as TU
 from churnwise.modeling.selection import stepwise_selection, swap_correlated
 from churnwise.modeling.trials import TrialResult
+from churnwise.plans import research, selection
+from churnwise.sources.publish import read_latest, table_target
 
 # Made-up feature values: the score of a set is the sum of its members' values.
 VALUE = {"a": 0.30, "b": 0.20, "c": 0.004, "d": -0.05, "e": 0.10}
@@ -54,3 +59,29 @@ def test_search_is_seeded_and_in_range(spark):
         assert 0.01 <= r["learning_rate"] <= 1.0 and 3 <= r["depth"] <= 15
         assert 10 <= r["rounds"] <= 500 and 1 <= r["borders"] <= 255
         assert r["seconds"] > 0
+
+
+def test_search_over_resplits(spark, data_dir):
+    from pyspark.ml import PipelineModel
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = selection.tune_over_resplits(spark, root, evals=2, seeds=(0, 1)).orderBy("iteration", "seed").collect()
+    assert [(r.iteration, r.seed) for r in rows] == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    for a, b in (rows[:2], rows[2:]):
+        assert a[5:] == b[5:]
+        known = [r.loss for r in (a, b) if r.loss is not None]
+        assert a.mean_loss == (pytest.approx(sum(known) / len(known)) if known else None)
+        assert all(0 <= loss <= 1 for loss in known)
+
+    in_time = research.time_split(spark, root).where("period = 'in_time'")
+    per_parent = {r["parent_id"]: r["count"] for r in in_time.groupBy("parent_id").count().collect()}
+    strata: dict[int, list[str]] = {}
+    for r in research.group_split(spark, root).where("split = 'train'").collect():
+        strata.setdefault(r.ever_churned, []).append(r.parent_id)
+    for seed in (0, 1):
+        order = lambda parent: hashlib.md5(f"{seed}:{parent}".encode()).hexdigest()
+        held = [p for parents in strata.values() for p in sorted(parents, key=order)[:-(-len(parents) // 5)]]
+        assert rows[seed].n_rows == sum(per_parent[p] for p in held)
+
+    saved = read_latest(spark, f"{table_target(spark, root, 'resplit_search')}/model").first()["model_path"]
+    assert PipelineModel.load(saved).transform(selection.PP.matrix(spark, root).limit(5)).count() == 5

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -29,6 +30,10 @@ from churnwise.session import materialise
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
+# White space as the vocabulary means it; Python counts four control characters more.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+# Splitting by SPLIT fails on runs of a million blanks, as it keeps a way back for each of them.
+LONG_RUN = 500_000
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -38,10 +43,30 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+def encoder(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The tokenizer of a rank file; the end-of-text marker in a text gets the id after the last rank."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def encode(ranks: bytes, text: str) -> np.ndarray:
+    """Token ids of a text of any kind and length.
+
+    A very long run of white space is one word, without its last character if
+    a word follows, so it can be encoded apart from the text around it.
+    """
+    ids = encoder(ranks).encode_to_numpy
+    if len(text) < LONG_RUN:
+        return ids(text, allowed_special="all")
+    parts, at = [], 0
+    for run in BLANKS.finditer(text):
+        start, end = run.span()
+        if end - start >= LONG_RUN:
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            parts += [ids(text[at:start], allowed_special="all"), encoder(ranks, r"\s+").encode_to_numpy(text[start:end])]
+            at = end
+    return np.concatenate([*parts, ids(text[at:], allowed_special="all")])
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, key: str = "doc_id",
@@ -57,13 +82,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: in
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_to_numpy
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 rows, cut = [], []
                 for row, value in enumerate(strings(part.column(1))):
-                    ids = np.append(encode(value, allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(ranks, value), end_id).astype("<u4")
                     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     if len(ids) <= capacity:
                         edges = [0, len(ids)]

@@ -50,7 +50,7 @@ def test_huge_counts_plan_at_once():
 @pytest.fixture(scope="module")
 def found(spark):
     texts = {1: "Hello world, it's a test.", 2: None, 3: "", 4: "wörter und " * 900, 5: "a<|endoftext|>b  \n\n c", 6: "x" * 5000,
-             7: "日本語 \U0001f600" * 200}
+             7: "日本語 \U0001f600" * 200, 8: "a" + "\n" * 1_200_000 + "word"}
     docs = spark.createDataFrame([(k, t, 0) for k, t in texts.items()] + [(1, texts[1], 0)], "doc_id long, text string, length int")
     return texts, docs, packing.pack(docs, packing.read_ranks(), capacity=128, keep_ids=True).collect()
 
@@ -66,6 +66,14 @@ def test_tokens_equal_the_tokenizer_file(found):
         assert all(zlib.crc32(np.array(p[3], "<u4").tobytes()) == p[4] and ids[p[1]:p[1] + p[2]] == list(p[3]) for p in pieces)
 
 
+def test_very_long_white_space():
+    tokenizer, ranks = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), packing.read_ranks()
+    n = 1_200_000
+    for text in (" " * n + "word", "a" + "\n" * n + "word", "a \x1c" + " \n" * n + "<|endoftext|>b", "a" + "\u3000" * n,
+                 " " * n + "1" + "\t" * n + " it's"):
+        assert packing.encode(ranks, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_have_no_gaps(found, spark):
     _, docs, rows = found
     ends = {}

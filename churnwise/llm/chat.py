@@ -5,8 +5,8 @@ For every turn the repair may keep its role, relabel it, merge it into the
 turn before, or insert an empty turn before it; dynamic programming over the
 automaton of legal turns finds the cheapest choice for the whole conversation.
 
-A conversation may have any number of turns.  It is cut into chunks by turn
-number; a chunk is first reduced to a small table of costs between the states
+A conversation may have any number of turns.  Its turns are ranked and cut
+into chunks of equal size; a chunk is first reduced to a small table of costs between the states
 at its two ends, those tables settle the states at the cuts, and each chunk is
 then repaired on its own.
 """
@@ -19,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATES = ("start", "system", "user", "assistant")
@@ -112,6 +112,32 @@ def render(text: str, role: str, step: Step, first: bool, last: bool) -> str:
     return out + (end if last else "")
 
 
+def number_turns(rows: DataFrame, block_turns: int = 5_000) -> DataFrame:
+    """Add ``rank``: the gapless position from 0 of every row in its conversation.
+
+    ``rows`` has ``conv``, ``turn``, ``role`` and ``tie``, a hash of the text.
+    Turn numbers may be missing, far apart or repeated any number of times, so
+    a task sorts only the rows that share number, role and part of the hash.
+    Where they start comes from counts: first of whole blocks of turn numbers,
+    then inside the block.
+    """
+    block = F.coalesce(F.floor(F.col("turn") / block_turns).cast("long"), F.lit((1 << 63) - 1))
+    # Structs as keys join nulls too.
+    keyed = rows.withColumn("_at", F.struct("conv", block.alias("block"), "turn", "role",
+                                            F.shiftright("tie", 54).alias("part")))
+    cells = keyed.groupBy("_at").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("in_block", F.struct("_at.conv", "_at.block"))
+    before = lambda group, order: F.coalesce(F.sum("n").over(
+        Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = cells.groupBy("in_block").agg(F.sum("n").alias("n")) \
+        .select(F.col("in_block").alias("block"), before("in_block.conv", "in_block.block").alias("block_start"))
+    starts = cells.withColumn("start", before("in_block", "_at")).join(blocks, F.col("in_block") == F.col("block")) \
+        .select(F.col("_at").alias("_of"), (F.col("block_start") + F.col("start")).alias("_start"))
+    return keyed.join(starts, F.col("_at") == F.col("_of")) \
+        .withColumn("rank", F.col("_start") + F.row_number().over(Window.partitionBy("_at").orderBy("tie")) - 1) \
+        .drop("_at", "_of", "_start")
+
+
 def format_chats(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = 5_000, conversation: str = "conv_id",
                  turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """Repair and render every conversation; one row per turn.
@@ -124,11 +150,6 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = 5_
     is empty; turns without a conversation are one conversation.
     """
     kind, number = (turns.schema[c].dataType.simpleString() for c in (conversation, turn))
-    rows = turns.select(F.col(conversation).alias("conv"), F.coalesce(F.floor(F.col(turn) / chunk_turns).cast("long"),
-                                                                      F.lit((1 << 63) - 1)).alias("chunk"),
-                        F.col(turn).alias("turn"), F.col(role).alias("role"), F.xxhash64(text).alias("tie"),
-                        F.col(text).alias("text"))
-    order = [F.col("turn").asc_nulls_last(), "role", "tie"]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -178,17 +199,23 @@ def format_chats(turns: DataFrame, costs: Costs = Costs(), chunk_turns: int = 5_
     names = ["conv", "chunk", "place", "turn", "role", "repaired_role", "merged", "inserted", "rendered"]
     kinds = [conv_type, pa.int64(), pa.int32(), turn_type, pa.string(), pa.string(), pa.bool_(), pa.string(), pa.string()]
 
-    rows = rows.withColumn("conv", F.col("conv").cast("long" if conv_type == pa.int64() else "string")) \
-        .withColumn("turn", F.col("turn").cast("long" if turn_type == pa.int64() else "int"))
     conv_sql = "long" if conv_type == pa.int64() else "string"
+    rows = turns.select(F.col(conversation).cast(conv_sql).alias("conv"),
+                        F.col(turn).cast("long" if turn_type == pa.int64() else "int").alias("turn"),
+                        F.col(role).alias("role"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
+
+    def chunked(part: DataFrame) -> DataFrame:
+        return number_turns(part).withColumn("chunk", F.floor(F.col("rank") / chunk_turns))
+
     n = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tables = rows.drop("text").repartition(n, "conv", "chunk") \
-        .sortWithinPartitions("conv", "chunk", *order).select("conv", "chunk", "role") \
+    tables = chunked(rows.drop("text")).repartition(n, "conv", "chunk") \
+        .sortWithinPartitions("conv", "chunk", "rank").select("conv", "chunk", "role") \
         .mapInArrow(reduce_chunks, f"conv {conv_sql}, chunk long, costs array<double>")
     ends = tables.repartition(n, "conv").sortWithinPartitions("conv", "chunk").mapInArrow(
         settle_cuts, f"_conv {conv_sql}, _chunk long, first int, last int, opens boolean, closes boolean")
-    return rows.join(ends, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk"))) \
-        .drop("_conv", "_chunk").repartition(n, "conv", "chunk").sortWithinPartitions("conv", "chunk", *order).drop("tie") \
+    return chunked(rows).join(ends, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk"))) \
+        .repartition(n, "conv", "chunk").sortWithinPartitions("conv", "chunk", "rank") \
+        .select("conv", "chunk", "turn", "role", "text", "first", "last", "opens", "closes") \
         .mapInArrow(repair_chunks, f"conv {conv_sql}, chunk long, place int, turn {number}, role string, "
                                    "repaired_role string, merged boolean, inserted string, rendered string") \
         .select(F.col("conv").alias(conversation), F.struct("chunk", "place").alias("position"), "turn", "role",

@@ -56,6 +56,21 @@ def test_chats_are_legal_and_whole_whatever_the_chunks(spark):
     assert chat.format_chats(frame.limit(0)).count() == 0
 
 
+def test_no_chunk_is_larger_than_asked_for(spark):
+    # Invented turns: no conversation, repeated, missing and far apart numbers.
+    rows = [(None, k % 3, ("user", "assistant", None)[k % 2], f"n{k}") for k in range(100)]
+    rows += [(1, None, "user", f"m{k}") for k in range(50)] + [(2, 10 ** 6 * (k - 5), "user", f"s{k}") for k in range(50)]
+    rows += [(3, 4, "user", "again")] * 30
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat.format_chats(frame, chunk_turns=7).collect()
+    assert len(found) == len(rows)
+    for conv, n in ((None, 100), (1, 50), (2, 50), (3, 30)):
+        own = sorted((r for r in found if r.conv_id == conv), key=lambda r: tuple(r.position))
+        assert [tuple(r.position) for r in own] == [divmod(k, 7) for k in range(n)]
+        order = [(r.turn is None, r.turn or 0, r.role or "") for r in own]
+        assert order == sorted(order)
+
+
 def test_legal_chats_stay_as_they_are(spark):
     frame = spark.createDataFrame([("a", 0, "system", "s"), ("a", 1, "user", "u"), ("a", 2, "assistant", "v")],
                                   "conv_id string, turn int, role string, text string")

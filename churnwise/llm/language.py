@@ -10,7 +10,7 @@ codewords are almost equally far is flagged as ambiguous.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from churnwise.llm.text import SLICE_ROWS, character_blocks, letter_table, strin
 
 UNKNOWN = "und"
 TABLE_BITS = 15
+# Letters from which on a text is long enough to be rejected for its language.
+SURE_LETTERS = 200
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class LanguageModel:
     trust: np.ndarray         # languages x bits, rows sum to 1
     weights: np.ndarray       # trigram table (last row: no trigram) x bits
     ambiguity: float          # distance gap below which a text is ambiguous
+    seen: np.ndarray | None = None            # trigram counts, languages x table, if floors were learned
+    floors: dict[str, float] | None = None    # familiarity below which a text is in no taught language
 
 
 def codebook(n: int, seed: int = 7) -> np.ndarray:
@@ -58,12 +62,14 @@ def trigrams(points: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame, max_documents: int = 20_000, text: str = "text", lang: str = "lang",
-        order: str = "doc_id", ambiguity: float = 0.02) -> LanguageModel:
+        order: str = "doc_id", ambiguity: float = 0.02, floors: bool = False) -> LanguageModel:
     """Learn from the labelled rows of ``docs``: at most about ``max_documents`` of each language.
 
     Above that bound rows are chosen by a hash of ``order``, which is no
     input of a prediction.  Rows without text or language are ignored; with
-    no labelled row at all the model answers ``und`` to everything.
+    no labelled row at all the model answers ``und`` to everything.  With
+    ``floors`` the texts are read once more, to learn how familiar a text in
+    one of the languages looks at least.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(order).alias("id")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -95,7 +101,45 @@ def fit(docs: DataFrame, max_documents: int = 20_000, text: str = "text", lang:
     place = {name: k for k, name in enumerate(names)}
     rows = np.array([place[x] for x in counted.column("lang").to_pylist()], np.int64)
     seen[rows, counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
-    return from_counts(names, seen, ambiguity)
+    model = from_counts(names, seen, ambiguity)
+    return replace(model, seen=seen, floors=familiarity_floors(chosen, names, seen)) if floors else model
+
+
+def familiarity(seen: np.ndarray, text: str, counted: bool = False) -> tuple[float, int]:
+    """Mean log share that the trigrams of ``text`` have in a language's counts ``seen``, and the number of letters.
+
+    A text that was ``counted`` there itself is taken out first, so that it is
+    judged like a new one.
+    """
+    own = np.zeros(len(seen) + 1, np.int64)
+    for points, _, _ in character_blocks([text.lower()]):
+        own += np.bincount(trigrams(points), minlength=len(own))
+    rows = np.flatnonzero(own[:-1])
+    own, letters = own[rows], int(own[:-1].sum())
+    share = (seen[rows] - counted * own + 0.5) / (seen.sum() - counted * letters + 0.5 * len(seen))
+    return float(own @ np.log(share)) / max(letters, 1), letters
+
+
+def familiarity_floors(labelled: DataFrame, names: tuple[str, ...], seen: np.ndarray, slack: float = 0.5) -> dict[str, float]:
+    """For each language ``slack`` less than the familiarity that 999 in 1,000 of its ``labelled`` texts reach.
+
+    The thousandth is left out since a few wrong labels would open the door to
+    other languages; the slack is for new texts where few are labelled.  A
+    language without a long labelled text gets the familiarity of random letters.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                found = [(name, *familiarity(seen[names.index(name)], text, counted=True))
+                         for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if name in names]
+                found = [(name, value) for name, value, letters in found if letters >= SURE_LETTERS]
+                yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()),
+                                                  pa.array([f[1] for f in found], pa.float64())], names=["lang", "value"])
+
+    rows = labelled.mapInArrow(run, "lang string, value double").groupBy("lang") \
+        .agg(F.percentile_approx("value", 0.001, 10_000).alias("floor")).collect()
+    return dict.fromkeys(names, -TABLE_BITS * np.log(2)) | {row["lang"]: row["floor"] - slack for row in rows}
 
 
 def from_counts(names: tuple[str, ...], seen: np.ndarray, ambiguity: float) -> LanguageModel:
@@ -154,20 +198,31 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
         .withColumnRenamed("key", key)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", sure_letters: int = 200) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang",
+                    sure_letters: int = SURE_LETTERS) -> DataFrame:
     """The rows of ``docs`` whose language is known, with their columns unchanged.
 
     Rejected: texts without a letter, and texts of ``sure_letters`` letters
-    or more that are still ambiguous.  Shorter ambiguous texts stay.
+    or more that are still ambiguous or, if the model has floors, look less
+    familiar than texts in the predicted language do.  Shorter ones stay, and
+    a text labelled with a taught language is in that language.
     """
     place = docs.columns.index(text)
+    label = docs.columns.index(lang) if lang in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                _, _, ambiguous, letters = predict(model, strings(part.column(place)))
-                yield part.filter(pa.array((letters > 0) & ~(ambiguous & (letters >= sure_letters))))
+                texts = strings(part.column(place))
+                labels = [None] * len(texts) if label is None else part.column(label).to_pylist()
+                names, _, ambiguous, letters = predict(model, texts)
+                keep = (letters > 0) & ~(ambiguous & (letters >= sure_letters))
+                for row in np.flatnonzero(keep & (letters >= sure_letters)) if model.floors else ():
+                    if labels[row] not in model.languages:
+                        seen = model.seen[model.languages.index(names[row])]
+                        keep[row] = familiarity(seen, texts[row])[0] >= model.floors[names[row]]
+                yield part.filter(pa.array(keep))
 
     return docs.mapInArrow(run, docs.schema)
 

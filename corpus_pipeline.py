@@ -18,7 +18,7 @@ from churnwise.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language is one of those the labelled documents teach."""
-    return language.keep_identified(docs, language.fit(docs))
+    return language.keep_identified(docs, language.fit(docs, floors=True))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

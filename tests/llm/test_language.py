@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from churnwise.llm import language
 
 # Invented syllables stand in for languages.
@@ -48,6 +49,19 @@ def test_only_texts_without_a_known_language_are_dropped(spark, model):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1, 1]
 
 
+def test_long_texts_in_an_untaught_language_are_dropped(spark):
+    # Invented syllables of a language without labels; it looks most like "dd".
+    rng = random.Random(3)
+    other = lambda: " ".join("".join(rng.choices(["szcz", "ado", "wych", "prze"], k=3)) for _ in range(60))
+    rows = [(i, text(lang, 60, i), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
+    rows += [(100 + i, text(lang, 60, 100 + i), None) for i, lang in enumerate(list(SYLLABLES) * 5)]
+    rows += [(200 + i, other(), None) for i in range(5)] + [(300, "Ωμέγα και άλφα " * 40, None), (301, "szcz", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert not kept & {*range(200, 205), 300} and 301 in kept
+    assert kept >= {*range(80), *range(100, 120)}
+
+
 def test_no_labelled_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.fit(docs)).first().lang_pred == "und"

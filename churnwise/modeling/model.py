@@ -13,6 +13,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.modeling.boosting import Boosting, Trial, TrialTable
 from churnwise.modeling.evaluate import auc_by
 from churnwise.modeling.preparation import Preparation, fit_preparation
 from churnwise.modeling.trees import Tree, learning_rows, read_trees, round_losses
@@ -34,15 +36,14 @@ from churnwise.spec import TARGET, SplitSpec
 class TrainConfig:
     """Boosting settings; ``borders`` split candidates per feature (maxBins = borders + 1).
 
-    Up to ``max_rounds`` rounds are fitted on the training parents; the
-    validation parents pick the round with the best AUC and the model is
-    refitted with that many rounds (the boosting path is deterministic, so the
-    refit equals the truncated ensemble).  The first fit has ``first_rounds``;
-    as long as the best round lies in the later half, twice as many are fitted.
+    A quick trial boosts for up to ``max_rounds`` rounds, until ``patience`` of
+    them in a row have not ranked the validation parents' rows any better.  The model is fitted
+    on the training parents with as many rounds, then cut back to the round
+    whose AUC on the validation parents is best.
     """
 
     max_rounds: int = 500
-    first_rounds: int = 50
+    patience: int = 50
     depth: int = 4
     learning_rate: float = 0.1
     borders: int = 40
@@ -87,6 +88,21 @@ def _gbt(config: TrainConfig, rounds: int) -> GBTClassifier:
                          predictionCol="_gbt_class")
 
 
+def cut_back(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The fitted model with only its first ``rounds`` trees, which is what so many rounds would have fitted."""
+    fitted, gateway = model._java_obj, SparkContext._gateway
+    jvm = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(jvm.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = fitted.trees()[i], fitted.treeWeights()[i]
+    kept = GBTClassificationModel(jvm.classification.GBTClassificationModel(
+        fitted.uid(), trees, weights, fitted.numFeatures(), fitted.numClasses()))
+    model._copyValues(kept)
+    kept._resetUid(model.uid)
+    return kept
+
+
 def _gbt_path(spark: SparkSession, model: GBTClassificationModel) -> str:
     path = f"{work_dir(spark)}/gbt-{uuid.uuid4().hex[:12]}"
     model.write().save(path)
@@ -149,22 +165,24 @@ def train_churn_model(frame: DataFrame, roles: dict[str, str], config: TrainConf
     prepared = stored_for_fitting(prepared)
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     fit_rows = prepared.filter(F.col("split") == "train")
-    rounds, curve = min(config.first_rounds, config.max_rounds) if with_curve else config.max_rounds, None
-    while True:
-        first = _gbt(config, rounds).fit(fit_rows)
-        fitted, best_round, best_auc = len(first.trees), len(first.trees), None
-        if with_curve:
-            trees = read_trees(spark, _gbt_path(spark, first), list(first.treeWeights))
-            curve = materialise(learning_curve(spark, trees, prepared, features))
-            best = curve.filter(F.col("validation_auc").isNotNull()).orderBy(
-                F.col("validation_auc").desc(), F.col("round")).limit(1).collect()
-            if best:
-                best_round, best_auc = int(best[0]["round"]), float(best[0]["validation_auc"])
-        # The best round must lie well behind the last one before more rounds count as pointless.
-        if rounds >= config.max_rounds or best_auc is None or 2 * best_round <= fitted:
-            break
-        rounds = min(2 * rounds, config.max_rounds)
-    gbt = first if best_round == fitted else _gbt(config, best_round).fit(fit_rows)
+    rounds, curve, best_auc = config.max_rounds, None, None
+    if with_curve:
+        trial = Trial(tuple(features), judge=(0,), settings=Boosting(
+            config.max_rounds, config.depth, config.learning_rate, config.borders, config.subsample, config.patience,
+            config.seed))
+        table = TrialTable(prepared.filter(F.col("split").isin("train", "validation")), features, F.lit(0),
+                           stops=F.col("split") == "validation")
+        rounds = min(config.max_rounds, table.judge([trial])[0][0].rounds + 10)
+    gbt = _gbt(config, rounds).fit(fit_rows)
+    fitted = best_round = len(gbt.trees)
+    if with_curve:
+        trees = read_trees(spark, _gbt_path(spark, gbt), list(gbt.treeWeights))
+        curve = materialise(learning_curve(spark, trees, prepared, features))
+        best = curve.filter(F.col("validation_auc").isNotNull()).orderBy(
+            F.col("validation_auc").desc(), F.col("round")).limit(1).collect()
+        if best:
+            best_round, best_auc = int(best[0]["round"]), float(best[0]["validation_auc"])
+    gbt = gbt if best_round == fitted else cut_back(gbt, best_round)
     train_scored = gbt.transform(prepared.filter(F.col("split") == "train"))
     cal_weight = F.when(F.col(TARGET) == 1, F.lit(float(config.calibration_weight))).otherwise(F.lit(1.0))
     calibrator = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="_label",

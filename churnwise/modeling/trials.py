@@ -1,14 +1,7 @@
-"""Model trials for feature selection and tuning: fit on one part, score AUC on another.
-
-Every trial is a distributed MLlib fit on a checkpointed, prepared frame;
-the driver only decides which trial comes next.
-"""
+"""MLlib fits of feature selection and tuning: forests, and refits of the settings a search found best."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,16 +14,15 @@ from churnwise.modeling.preparation import PREFIX
 LABEL, WEIGHT, STOPS = "_label", "_weight", "_stops"
 
 
-def gbt_trial(rounds: int = 500, depth: int = 4, learning_rate: float = 0.1, borders: int = 40, seed: int = 0):
-    """Boosted trees as the churn model has them.
+def stop_flag():
+    """Whether a row's parent is one of the fifth that decide how many boosting rounds are kept."""
+    return F.pmod(F.xxhash64("parent_id"), F.lit(5)) == 0
 
-    A fifth of the parents of the rows it is fitted on decide when to stop: at
-    the first round that does not lower their loss, or after ``rounds``.
-    """
-    trees = GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=rounds, maxDepth=depth,
-                          stepSize=learning_rate, maxBins=borders + 1, seed=seed, validationIndicatorCol=STOPS)
-    # The default tolerance of 0.01 stops most fits after their first tree.
-    return trees._set(validationTol=0.0)
+
+def boosted_trees(rounds: int, depth: int, learning_rate: float, borders: int, subsample: float = 1.0, seed: int = 0):
+    """Boosted trees of exactly ``rounds`` rounds, as a search found them best."""
+    return GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol=WEIGHT, maxIter=rounds, maxDepth=depth,
+                         stepSize=learning_rate, maxBins=borders + 1, subsamplingRate=subsample, seed=seed)
 
 
 def forest(trees: int = 100, depth: int = 5, seed: int = 0):
@@ -39,9 +31,7 @@ def forest(trees: int = 100, depth: int = 5, seed: int = 0):
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    """Rows with their feature vector, and whether their parent is one of those that decide when boosting stops."""
-    if STOPS not in df.columns:
-        df = df.withColumn(STOPS, F.pmod(F.xxhash64("parent_id"), F.lit(5)) == 0)
+    """Rows with their feature vector."""
     cols = [f"{PREFIX}{f}" for f in features]
     return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(df)
 
@@ -50,25 +40,3 @@ def probability_auc(model, df: DataFrame) -> float | None:
     scored = model.transform(df).select(vector_to_array("probability")[1].alias("p"), F.col(LABEL).alias("y"))
     row = auc_by(scored, [], "p", "y").first()
     return None if row is None else row["auc"]
-
-
-@dataclass
-class TrialResult:
-    test_auc: float | None
-    train_auc: float | None
-
-
-def run_trial(estimator_factory: Callable, fit_rows: DataFrame, test_rows: DataFrame,
-              features: list[str], with_train_auc: bool = True) -> TrialResult:
-    """Fit on ``fit_rows`` with the given features; AUC of the probability on both parts."""
-    if not features:
-        return TrialResult(None, None)
-    model = estimator_factory().fit(assemble(fit_rows, features))
-    parts = [("test", test_rows)] + ([("train", fit_rows)] if with_train_auc else [])
-    scored = None
-    for name, rows in parts:
-        part = model.transform(assemble(rows, features)).select(
-            F.lit(name).alias("_part"), vector_to_array("probability")[1].alias("p"), F.col(LABEL).alias("y"))
-        scored = part if scored is None else scored.unionByName(part)
-    aucs = {r["_part"]: r["auc"] for r in auc_by(scored, ["_part"], "p", "y").collect()}
-    return TrialResult(aucs.get("test"), aucs.get("train"))

@@ -33,13 +33,19 @@ _COMMITS = T.StructType([
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A log that rows are appended to; empty before its first row.  Any other fault is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as fault:
         if fault.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
+def append_log(spark: SparkSession, path: str, schema: T.StructType, rows: list) -> None:
+    """Add ``rows`` to the log at ``path`` in a folder of their own, so that several jobs can write at once."""
+    folder = f"{path}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+
+
 def commits(spark: SparkSession, target: str) -> DataFrame:
     """The commit log of ``target``; empty when nothing was published yet."""
     return read_log(spark, f"{target}/_commits", _COMMITS)
@@ -47,7 +53,7 @@ def commits(spark: SparkSession, target: str) -> DataFrame:
 
 def latest_commit(spark: SparkSession, target: str) -> dict | None:
     """Version, folder and run date of the newest committed version (a one-row aggregate)."""
-    row = commits(spark, target).orderBy(F.col("version").desc()).limit(1).collect()
+    row = commits(spark, target).orderBy(F.desc("version"), F.desc("committed_at")).limit(1).collect()
     return row[0].asDict() if row else None
 
 
@@ -55,7 +61,7 @@ def commit(spark: SparkSession, target: str, version: int, folder: str, fmt: str
            run_date: dt.date | None = None, batch_id: int | None = None) -> None:
     """Append the commit row that makes ``folder`` the given version of ``target``."""
     row = [(version, folder, fmt, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id)]
-    spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+    append_log(spark, f"{target}/_commits", _COMMITS, row)
 
 
 def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,

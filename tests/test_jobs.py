@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.modeling import trials as TR
+from churnwise.modeling.model import cut_back
 from churnwise.operators.drift import drift
 from churnwise.plans import etl, features
 from churnwise.sources.publish import read_latest
@@ -79,12 +80,16 @@ def test_monthly_table_recovers_from_a_stop_after_the_commit(spark, data_dir, tm
     assert sorted(map(tuple, read_latest(spark, gold).select(*wanted[0].__fields__).collect())) == sorted(map(tuple, wanted))
 
 
-def test_trials_boost_more_than_one_round(spark):
+def test_model_cut_back_equals_a_shorter_fit(spark):
     rows = spark.range(600).select(
         F.col("id").cast("string").alias("parent_id"), (F.col("id") % 20).cast("double").alias("prep_x"),
         ((F.col("id") % 20 > 9) | (F.col("id") % 7 == 0)).cast("double").alias(TR.LABEL), F.lit(1.0).alias(TR.WEIGHT))
-    sizes = [TR.gbt_trial(rounds=n, depth=2, learning_rate=0.05).fit(TR.assemble(rows, ["x"])).getNumTrees for n in (3, 8)]
-    assert sizes == [3, 8]
+    rows = TR.assemble(rows, ["x"])
+    short, long = (TR.boosted_trees(n, depth=2, learning_rate=0.05, borders=40).fit(rows) for n in (3, 8))
+    assert (short.getNumTrees, long.getNumTrees) == (3, 8)
+    cut = cut_back(long, 3)
+    assert cut.getNumTrees == 3
+    assert cut.transform(rows).select("probability").collect() == short.transform(rows).select("probability").collect()
 
 
 def test_drift_on_hand_made_rows(spark):

@@ -7,17 +7,17 @@ import numpy as np
 import pytest
 
 from churnwise.modeling import tuning as TU
-from churnwise.modeling.selection import stepwise_selection, swap_correlated
-from churnwise.modeling.trials import TrialResult
+from churnwise.modeling.boosting import Boosting, boosted_margins, tree_values
+from churnwise.modeling.selection import STEP_LOG, sequential_selection, stepwise_selection, swap_correlated
 from churnwise.plans import research, selection
-from churnwise.sources.publish import read_latest, table_target
+from churnwise.sources.publish import append_log, read_latest, read_log, table_target
 
 # Made-up feature values: the score of a set is the sum of its members' values.
 VALUE = {"a": 0.30, "b": 0.20, "c": 0.004, "d": -0.05, "e": 0.10}
 
 
-def stub(features):
-    return TrialResult(0.5 + sum(VALUE[f] for f in features), 0.9)
+def stub(sets):
+    return [(0.5 + sum(VALUE[f] for f in features), 0.9) for features in sets]
 
 
 def test_stepwise_accept_rules_and_log(spark, tmp_path):
@@ -31,16 +31,100 @@ def test_stepwise_accept_rules_and_log(spark, tmp_path):
     assert final == ["a", "b", "e"] and best == pytest.approx(1.1)
     calls = []
 
-    def counting(features):
-        calls.append(features)
-        return stub(features)
+    def counting(sets):
+        calls.extend(sets)
+        return stub(sets)
 
     again, final2, _ = stepwise_selection(spark, counting, ["a", "d"], ["a", "b", "c", "d", "e"], log_path=log)
     assert final2 == final and len(calls) == 1 and again.count() == len(rows)
 
 
+def one_by_one(start, candidates, value, tol=0.005):
+    """Stepwise selection written plainly: every set is judged on its own, right when its turn comes."""
+    current, best, trials = sorted(start), value(start), []
+    while True:
+        changed = False
+        for action, moves in (("add", list(candidates)), ("remove", None)):
+            for f in moves or list(current):
+                if (action == "add") == (f in current) or (action == "remove" and len(current) == 1):
+                    continue
+                tested = sorted(set(current) ^ {f})
+                ok = value(tested) > best + (tol if action == "add" else -tol)
+                trials.append((action, f, tested, ok))
+                if ok:
+                    current, best, changed = tested, value(tested), True
+        if not changed:
+            return trials, current
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_sets_judged_together_decide_like_one_by_one(spark, seed):
+    rng = np.random.RandomState(seed)
+    names = [f"f{i}" for i in range(7)]
+    pairs = rng.normal(0, 0.02, (7, 7))
+
+    def value(features):
+        at = [names.index(f) for f in features]
+        return 0.5 + float(pairs[np.ix_(at, at)].sum())
+
+    trials, final, _ = stepwise_selection(spark, lambda sets: [(value(s), None) for s in sets], names[:3], names)
+    expected, kept = one_by_one(names[:3], names, value)
+    assert [(r.action, r.feature, list(r.features), r.accepted) for r in trials.orderBy("trial").collect()] == expected
+    assert final == kept
+
+
+@pytest.mark.parametrize("backward", [False, True])
+def test_sequential_selection_takes_the_best_step(spark, backward):
+    def values(sets):
+        return [auc for auc, _ in stub(sets)]
+
+    rows = sequential_selection(spark, list(VALUE), values, values, backward).collect()
+    moved = [r[1] for r in rows]
+    assert moved == ([None, "d", "c", "e", "b"] if backward else ["a", "b", "e", "c", "d"])
+    assert all(r.k == len(r.features) and r.cv_auc == r.holdout_auc == values([r.features])[0] for r in rows)
+
+
+def test_log_takes_several_writers(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(i):
+        append_log(spark, str(tmp_path / "log"), STEP_LOG[:2], [(i, "add")])
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(24)))
+    assert sorted(r.trial for r in read_log(spark, str(tmp_path / "log"), STEP_LOG[:2]).collect()) == list(range(24))
+
+
+def test_trees_take_the_best_split():
+    rng = np.random.default_rng(0)
+    for bins in (3, 200):
+        codes = rng.integers(0, bins, (4, 60)).astype(np.uint8)
+        target, weight = rng.normal(size=60), rng.integers(1, 5, 60).astype(float)
+
+        def error(left):
+            return sum(weight[side] @ (target[side] - np.average(target[side], weights=weight[side])) ** 2
+                       for side in (left, ~left) if side.any())
+
+        best = min(error(code <= b) for code in codes for b in range(bins))
+        grown = tree_values(codes, target, weight, np.arange(60), 1, bins)
+        assert weight @ (target - grown) ** 2 == pytest.approx(best)
+
+
+def test_boosting_goes_on_past_bad_rounds():
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 40, (5, 3000)).astype(np.uint8)
+    score = codes[0] / 40.0 + codes[1] / 40.0 * (codes[2] > 20)
+    positive = score + rng.normal(0, 0.3, 3000) > 1.0
+    stops, fit, weight = np.arange(3000) % 5 == 0, np.ones(3000, bool), np.ones(3000)
+    kept = {patience: boosted_margins(codes, positive, weight, fit, stops, Boosting(patience=patience, depth=2))[1]
+            for patience in (1, 20)}
+    assert kept[20] > kept[1] + 5
+    short = boosted_margins(codes, positive, weight, fit, stops, Boosting(rounds=5, depth=2))[1]
+    assert short <= 5 < kept[20]
+
+
 def test_swap_accepts_clear_improvements(spark):
-    trials, final, best = swap_correlated(spark, stub, ["a", "d"], stub(["a", "d"]).test_auc,
+    trials, final, best = swap_correlated(spark, stub, ["a", "d"], stub([["a", "d"]])[0][0],
                                           [("d", ["b", "c"]), ("x", ["e"])])
     rows = trials.collect()
     assert [r["action"] for r in rows] == ["swap", "add", "add"]
@@ -52,8 +136,7 @@ def test_search_is_seeded_and_in_range(spark):
     def objective(p):
         return (np.log(p["learning_rate"]) + 2.3) ** 2 / 10 + abs(p["depth"] - 5) / 20
 
-    a = TU.tune(spark, objective, evals=15, seed=3).collect()
-    b = TU.tune(spark, objective, evals=15, seed=3).collect()
+    a, b = (TU.tune(spark, lambda wave: [objective(p) for p in wave], evals=15, seed=3).collect() for _ in range(2))
     assert [r["loss"] for r in a] == [r["loss"] for r in b]
     for r in a:
         assert 0.01 <= r["learning_rate"] <= 1.0 and 3 <= r["depth"] <= 15

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, fingerprints, language, licences, mixing, packing, rules, sharding, simhash, warc
+from churnwise.llm import chat, fingerprints, language, licences, mixing, packing, rules, sharding, simhash, toxicity, warc
 from churnwise.session import materialise, work_dir
 from churnwise.sources.tables import read_table
 
@@ -21,6 +21,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
                                                  "lang_pred", "score", "ambiguous")
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of the three folds of documents that are not held out."""
+    docs, labels = read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels")
+    held_out = language.fold(F.col("doc_id")) == 2
+    model = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the base rule and the learned rules keep it."""
     docs = read_table(spark, root, "documents")

@@ -1,15 +1,13 @@
 """Spelling variants: words one edit apart, grouped under their most frequent form.
 
-The words form a trie, kept as a table of nodes (the prefix) with the letters
-that follow.  Every word sends states (word, position, node, edits) down its
-own path.  Joined with the node table, a state takes any other letter of its
-node as its one edit; the rest of the word must then match, so a one-edit
-state is terminal exactly if the word it spells is in the vocabulary.
-
-Two words one edit apart share their first or their last half.  So states
-start half-way down a word, where nodes have few letters left, and a second
-trie of reversed words covers edits in the first half.  All levels of a trie
-go through one join, since no state needs the outcome of another level.
+The words form a trie whose edges are kept as a table: the node an edge leaves
+(the prefix before its letter), the letter, and the path that follows.  Every
+word also sends states (word, position, node, edits) down its own path; the
+one edit replaces or inserts the letter at the position, and the state is
+terminal if an edge of its node leads on to the rest of the word.  So edges and
+states meet on (node, rest), for the nodes of all levels in one shuffle.  At
+most one edge per letter of the alphabet meets there, however common a prefix
+is.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.text import SLICE_ROWS, strings
@@ -70,35 +68,19 @@ def neighbours(words: DataFrame) -> DataFrame:
 
     Returns word, n, near and near_n.
     """
-    states = _one_edit_states(words, backward=False).unionByName(_one_edit_states(words, backward=True))
-    found = states.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    return found.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"),
-                                         F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
-                                                  F.col("word").alias("near"), F.col("n").alias("near_n")))))
-
-
-def _one_edit_states(words: DataFrame, backward: bool) -> DataFrame:
-    """What every word spells after one edit along the trie's nodes: ``near``, not yet known to be a word.
-
-    Only insertions, and replacements by a later letter, are made: each pair
-    is then met from one side, and by one edit.
-    """
-    path = F.reverse("word") if backward else F.col("word")
-    spelled = words.select("word", "n", path.alias("path"), F.length("word").alias("size"))
-    nodes = spelled.select(F.col("path"), F.explode(F.expr("sequence(cast((size - 1) div 2 as int), size - 1)")).alias("at")) \
-        .select(F.expr("left(path, at)").alias("node"), F.expr("substring(path, at + 1, 1)").alias("letter")) \
-        .groupBy("node").agg(F.collect_set("letter").alias("letters"))
-    start = "cast((size + 1) div 2 as int)" if backward else "cast(size div 2 as int)"
-    # An inserted letter that repeats its neighbour could stand on either side of it; one side is enough.
-    beside = "substring(path, at, 1)" if backward else "substring(path, at + 1, 1)"
-    first_gap = "at >= size - size div 2" if backward else "at > size div 2"
-    edited = spelled.withColumn("at", F.explode(F.expr(f"sequence({start}, size)"))).withColumn("node", F.expr("left(path, at)")) \
-        .join(nodes, "node").withColumn("letter", F.explode("letters")) \
-        .select("word", "n", F.explode(F.expr(
-            "array_compact(array("
-            "if(at < size and letter > substring(path, at + 1, 1), concat(node, letter, substring(path, at + 2)), null), "
-            f"if({first_gap} and letter <> {beside}, concat(node, letter, substring(path, at + 1)), null)))")).alias("near"))
-    return edited.withColumn("near", F.reverse("near")) if backward else edited
+    # Of equal letters in a row only the last counts as inserted, so a pair meets once.
+    edge = words.select("word", "n", F.explode(F.expr("sequence(1, length(word))")).alias("at")).select(
+        F.expr("xxhash64(at, left(word, at - 1), substring(word, at + 1))").alias("meet"), "word", "n",
+        F.expr("if(substring(word, at, 1) = substring(word, at + 1, 1), 'repeated', 'edge')").alias("kind"))
+    gap = words.select("word", "n", F.explode(F.expr("sequence(1, length(word) + 1)")).alias("at")).select(
+        F.expr("xxhash64(at, left(word, at - 1), substring(word, at))").alias("meet"), "word", "n", F.lit("gap").alias("kind"))
+    together = edge.unionByName(gap).withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("meet"))).where("others > 1")
+    met = together.groupBy("meet").agg(F.collect_list(F.struct("word", "n", "kind")).alias("met"))
+    pairs = met.select(F.explode("met").alias("a"), "met").select("a", F.explode("met").alias("b")).where(
+        "a.word <> b.word and not (a.kind = 'gap' and b.kind = 'repeated' or a.kind = 'repeated' and b.kind = 'gap')")
+    # The exact distance rules out words that met by a collision of hashes.
+    return pairs.where("levenshtein(a.word, b.word, 1) = 1").select(
+        "a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
 
 
 def group_variants(words: DataFrame, factor: int = 10, doublings: int = 4) -> DataFrame:

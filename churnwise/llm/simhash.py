@@ -26,6 +26,7 @@ from churnwise.session import materialise
 
 BITS = 64
 HASH_SEED = 42
+SALTS = 64
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -167,15 +168,22 @@ def links(nodes: DataFrame, distance: int = 2, parts: list[Part] | None = None,
                            .alias("value")) for k, p in enumerate(parts) for flip in (p.flips() if flips else [0])]
         return nodes.select("id", "fp", F.explode(F.array(*wanted)).alias("k")).select("id", "fp", "k.part", "k.value")
 
-    stored, probes = keys(False), keys(True)
+    probes = keys(True)
     sizes = probes.groupBy("part", "value").agg(F.count(F.lit(1)).alias("size"))
-    crowded = materialise(sizes.where(F.col("size") > crowd).select("part", "value"))
+    # A crowded value is looked up under several salts, so its members never go to one task.
+    crowded = materialise(sizes.where(F.col("size") > crowd).select(
+        "part", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+
+    def split(rows: DataFrame, how: str) -> DataFrame:
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64("fp"), F.lit(SALTS)).cast("int"))
+        return salted.join(crowded, ["part", "value", "salt"], how).drop("salt")
+
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("other_fp"))) <= distance
-    found = stored.join(crowded, ["part", "value"], "left_anti") \
-        .join(probes.select("part", "value", F.col("id").alias("other_id"), F.col("fp").alias("other_fp")),
+    found = split(keys(False), "left_anti") \
+        .join(split(probes, "left_anti").select("part", "value", F.col("id").alias("other_id"), F.col("fp").alias("other_fp")),
               ["part", "value"]).where((F.col("fp") < F.col("other_fp")) & close) \
         .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    members = probes.join(crowded, ["part", "value"], "left_semi").select("id", "fp").distinct()
+    members = split(probes, "left_semi").select("id", "fp").distinct()
     return found.union(_crowd_links(members, distance))
 
 
@@ -202,23 +210,31 @@ def _crowd_links(members: DataFrame, distance: int) -> DataFrame:
         .select(F.col("id").alias("a"), "b").distinct()
 
 
+def first_of_groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``rows`` (``id``, ``fp``) with ``first``, the smallest id whose fingerprint is reachable over links.
+
+    Equal fingerprints count once in the search, and groups are made of
+    fingerprints, so ids may be null or repeat.
+    """
+    nodes = materialise(rows.groupBy("fp").agg(F.min("id").alias("id")))
+    roots = connected_components(links(nodes.select(F.col("fp").alias("id"), "fp"), distance))
+    linked = materialise(nodes.join(roots, F.col("fp") == F.col("node")).select("fp", "id", "root"))
+    first = linked.groupBy("root").agg(F.min("id").alias("first"))
+    known = nodes.join(linked.join(first, "root").select("fp", "first"), "fp", "left") \
+        .select(F.col("fp").alias("same_fp"), F.coalesce("first", "id").alias("first"))
+    return rows.join(known, F.col("fp") == F.col("same_fp")).drop("same_fp")
+
+
 def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Key, ``fp`` and ``component_id`` of every row of ``docs``.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest key reachable over links, the row's own
-    included.  Equal fingerprints count once in the search.  A row without a
-    key cannot name a component: it joins that of its fingerprint, which is
-    null if no row there has a key.  Keys must be whole numbers.
+    included; null if no row there has a key.
     """
     rows = materialise(fingerprints(docs, shingle, key, text))
-    nodes = materialise(rows.where("id is not null").groupBy("fp").agg(F.min("id").alias("id")))
-    roots = connected_components(links(nodes.select(F.col("id").cast("long").alias("id"), "fp"), distance))
-    known = nodes.join(roots, nodes["id"] == roots["node"], "left") \
-        .select(F.col("fp").alias("same_fp"), F.coalesce("root", "id").alias("component_id"))
-    return rows.join(known, F.col("fp") == F.col("same_fp"), "left") \
-        .select(F.col("id").alias(key), "fp", "component_id")
+    return first_of_groups(rows, distance).select(F.col("id").alias(key), "fp", F.col("first").alias("component_id"))
 
 
 def hex_fingerprint(fp: Column) -> Column:
@@ -229,11 +245,15 @@ def hex_fingerprint(fp: Column) -> Column:
 def keep_one(docs: DataFrame, distance: int = 2, shingle: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest key; columns unchanged.
 
-    Of rows that repeat a key one stays.  Rows without a key stay, as nothing
-    could refer to them.
+    Groups are told by text alone.  Different texts both stay though they share
+    a key, and of copies one stays whether they have keys or not.
     """
-    found = near_duplicates(docs, distance, shingle, key, text)
-    name = free_name(docs, "first_of_group")
-    first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(name))
-    kept = docs.join(first, F.col(key) == F.col(name), "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    mark, twin, row = (free_name(docs, name) for name in ("row_mark", "row_twin", "row_order"))
+    marks = [F.xxhash64(key, text), F.xxhash64(text, F.lit(0), key)]
+    marked = docs.select(F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), marks[0].alias("mark"),
+                                  marks[1].alias("twin")).alias(row), F.col(text).alias(text))
+    rows = materialise(fingerprints(marked, shingle, row, text))
+    chosen = first_of_groups(rows, distance).where(F.col("id") == F.col("first")) \
+        .select(F.col("id.mark").alias(mark), F.col("id.twin").alias(twin))
+    return docs.withColumn(mark, marks[0]).withColumn(twin, marks[1]).join(chosen, [mark, twin], "left_semi") \
+        .dropDuplicates([mark, twin]).select(*docs.columns)

@@ -85,6 +85,14 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, first_of_group string")
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 3), (False, 4), (False, 11), (True, 0)]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 11]
     assert simhash.near_duplicates(docs).where(F.col("doc_id") == 9).first().component_id == 3
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_texts_decide_not_keys(spark):
+    one, two, three = (" ".join(str(i * k) for i in range(300)) for k in (1, 7, 11))
+    rows = [(1, one), (1, two), (2, two), (None, three), (None, three), (3, one), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text or "") for r in simhash.keep_one(docs).collect())
+    assert kept == sorted([(1, one), (1, two), (0, three), (4, "")])

@@ -37,8 +37,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents with their place in sequences of 1024 tokens."""
-    return packing.pack(docs, packing.read_ranks())
+    """Pieces of documents with their token ids and their place in sequences of 1024 tokens."""
+    return packing.pack(docs, packing.read_ranks(), keep_ids=True)
 
 
 STAGES = [

@@ -50,6 +50,12 @@ def not_excluded(col: Column | str, values: Iterable[str]) -> Column:
     return F.coalesce(~c.isin(list(values)), F.lit(True))
 
 
+def one_of(col: str, values: list) -> Column:
+    """True where the value is one of ``values``, which may include None for NULL."""
+    known = F.col(col).isin([v for v in values if v is not None])
+    return known | F.col(col).isNull() if None in values else known
+
+
 _NON_WORD = re.compile(r"[^0-9a-zA-Z]+")
 
 

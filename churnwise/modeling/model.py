@@ -70,14 +70,7 @@ class ModelInfo:
 
 def modelling_rows(frame: DataFrame, split: SplitSpec = SplitSpec()) -> DataFrame:
     """Mature labelled rows with split train, validation, test (by parent) or out_of_time."""
-    mature = mature_window(frame, split.start, split.horizon)
-    period = SP.time_period(split)
-    rows = mature.withColumn("_period", period).filter(F.col("_period").isNotNull())
-    in_time = rows.filter(F.col("_period") == "in_time")
-    parents = SP.group_split(in_time, split).select("parent_id", "split")
-    assigned = in_time.join(parents, "parent_id", "left")
-    oot = rows.filter(F.col("_period") == "out_of_time").withColumn("split", F.lit("out_of_time"))
-    return assigned.unionByName(oot).drop("_period")
+    return SP.research_split(mature_window(frame, split.start, split.horizon), split, validation=True)
 
 
 def _gbt(config: TrainConfig, rounds: int) -> GBTClassifier:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.sources.publish import latest_commit, publish, read_latest
+from churnwise.functions.columns import one_of
+from churnwise.sources.publish import latest_commit, measured, publish, publish_parts, read_latest
 
 
 def changes(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
@@ -27,18 +28,36 @@ def changes(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, "action", "_new.*"))
 
 
-def merge_into(spark: SparkSession, target: str, fresh: DataFrame, key: list[str]) -> dict[str, int]:
-    """Merge ``fresh`` into the table at ``target``; returns the count of each action."""
+def merge_into(spark: SparkSession, target: str, fresh: DataFrame, key: list[str], by: str | None = None
+               ) -> dict[str, int]:
+    """Merge ``fresh`` into the table at ``target``; returns the count of each action.
+
+    With ``by``, a key column that is a date or whole number, the table is kept
+    in one folder per value, and only those with a changed row are written.
+    """
+    if by is not None and by not in key:
+        raise ValueError(f"{by!r} must be part of the key, so that an update never moves a row to another folder")
+    rows = {"insert": F.count(F.lit(1))}
     if latest_commit(spark, target) is None:
-        publish(fresh, target)
-        return {"insert": fresh.count()}
+        if by is None:
+            publish(fresh, target, measures=rows)
+        else:
+            publish_parts(fresh, target, by, measures=rows)
+        return measured(spark, target)
     stored = read_latest(spark, target)
     delta = changes(stored, fresh, key).cache()
     counts = {r["action"]: r["n"] for r in delta.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts:
         touched = delta.select(*key)
-        kept = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in key], "left_anti")
         upserts = delta.filter(F.col("action") != "delete").drop("action").select(*fresh.columns)
-        publish(kept.unionByName(upserts), target)
+        if by is not None:
+            values = [r[by] for r in delta.select(by).distinct().collect()]
+            stored = stored.filter(one_of(by, values))
+        kept = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in key], "left_anti")
+        merged = kept.unionByName(upserts)
+        if by is None:
+            publish(merged, target)
+        else:
+            publish_parts(merged, target, by, replaced=values)
     delta.unpersist()
     return counts

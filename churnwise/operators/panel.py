@@ -151,11 +151,17 @@ def latest_month_rows(panel: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFr
     return newest_active_rows(panel, spec).groupBy(*GRAIN).agg(_sum_whole("arr").alias("arr"))
 
 
-def mature_window(labelled: DataFrame, start: dt.date, horizon: int = 12) -> DataFrame:
-    """Rows from ``start`` up to the latest month minus ``horizon`` months."""
+def mature_window(labelled: DataFrame, start: dt.date, horizon: int = 12, newest: dt.date | None = None) -> DataFrame:
+    """Rows from ``start`` up to the latest month minus ``horizon`` months.
+
+    The latest month is looked up in the rows unless ``newest`` gives it, in
+    which case both ends of the window reach the scan as plain filters.
+    """
+    recent = labelled.filter(F.col("month") >= F.lit(start))
+    if newest is not None:
+        return recent.filter(F.col("month") <= F.add_months(F.lit(newest), -horizon))
     bounds = labelled.agg(F.add_months(F.max("month"), -horizon).alias("_last"))
-    return (labelled.join(F.broadcast(bounds), F.col("month") <= F.col("_last"))
-            .filter(F.col("month") >= F.lit(start)).drop("_last"))
+    return recent.join(F.broadcast(bounds), F.col("month") <= F.col("_last")).drop("_last")
 
 
 def quarantine(panel: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -61,14 +61,17 @@ def group_split(rows: DataFrame, spec: SplitSpec = SplitSpec(), label: str = TAR
     return test.unionByName(other)
 
 
-def research_split(labelled: DataFrame, spec: SplitSpec = SplitSpec(), label: str = TARGET) -> DataFrame:
-    """Each in-time row gets its parent's train or test split; later rows are out of time."""
-    rows = labelled.withColumn("_period", time_period(spec)).filter(F.col("_period").isNotNull())
-    in_time = rows.filter(F.col("_period") == "in_time")
-    parents = group_split(in_time, spec, label, validation=False).select("parent_id", "split")
-    assigned = in_time.join(parents, "parent_id", "left")
-    oot = rows.filter(F.col("_period") == "out_of_time").withColumn("split", F.lit("out_of_time"))
-    return assigned.unionByName(oot).drop("_period")
+def research_split(labelled: DataFrame, spec: SplitSpec = SplitSpec(), label: str = TARGET,
+                   validation: bool = False) -> DataFrame:
+    """Each in-time row gets its parent's split, train or test (or validation if asked for); later rows are out of time.
+
+    The rows themselves are read once: only the parents' table is built beside them.
+    """
+    rows = time_split(labelled, spec)
+    in_time = F.col("period") == "in_time"
+    parents = group_split(rows.filter(in_time), spec, label, validation).select("parent_id", F.col("split").alias("_own"))
+    return (rows.join(parents, "parent_id", "left")
+            .withColumn("split", F.when(in_time, F.col("_own")).otherwise("out_of_time")).drop("period", "_own"))
 
 
 def class_weights(rows: DataFrame, weight: float = 12.0, label: str = TARGET) -> DataFrame:

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import labels as L
 from churnwise.operators import panel as P
-from churnwise.sources.tables import read_panel
+from churnwise.sources.publish import fresh_target, latest_commit, measured, publish, read_latest, table_target
+from churnwise.sources.tables import inputs_version, read_panel
 from churnwise.spec import GRAIN, PanelSpec, SplitSpec
 
 SPEC = PanelSpec()
 SPLIT = SplitSpec()
 
 
+def saved_history(spark: SparkSession, root: str, spec: PanelSpec = SPEC) -> tuple[DataFrame, dt.date | None]:
+    """The labelled grain with all its columns and its newest month, saved once for each state of the panel.
+
+    Splits, segment reports and the mature window all read these rows instead
+    of collapsing the panel again.  They are sorted by parent inside each
+    task's files, so per-parent aggregates combine early, and no task has to
+    hold all rows of a large parent.  The newest month is measured on writing.
+    """
+    target = table_target(spark, root, "labelled_history", inputs_version(spark, root, "revenue_snowball"), repr(spec))
+    if latest_commit(spark, target) is None:
+        rows = L.labelled_history(read_panel(spark, root), spec).sortWithinPartitions("parent_id", "month")
+        publish(rows, target, measures={"newest": F.max("month")})
+    newest = measured(spark, target)["newest"]
+    return read_latest(spark, target), None if newest is None else dt.date.fromisoformat(newest)
+
+
 def conform_revenue_columns(spark: SparkSession, root: str) -> DataFrame:
     """Raw panel with year-ago columns renamed and ARR amounts rounded."""
     return P.conform_revenue_columns(read_panel(spark, root))
@@ -75,8 +94,6 @@ def labelled_grain(spark: SparkSession, root: str) -> DataFrame:
     Rows without a parent or child id are set aside in a quarantine table,
     and the result is checked to hold each grain once.
     """
-    from churnwise.sources.publish import fresh_target, publish, table_target
-
     from churnwise.session import materialise
 
     usable, quarantined = P.quarantine(read_panel(spark, root))
@@ -113,21 +130,18 @@ def latest_month_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def mature_window(spark: SparkSession, root: str) -> DataFrame:
     """Labelled months whose twelve-month outcome is known, from the training start."""
-    lg = L.labelled_grain(read_panel(spark, root), SPEC)
-    return P.mature_window(lg, SPLIT.start, SPLIT.horizon).select(*GRAIN, "customer_or_product_churn")
+    rows, newest = saved_history(spark, root)
+    return P.mature_window(rows, SPLIT.start, SPLIT.horizon, newest).select(*GRAIN, "customer_or_product_churn")
 
 
 def upsert_labelled_grain(spark: SparkSession, root: str) -> DataFrame:
-    """The stored labelled grain kept current over three monthly runs by keyed merges."""
-    import datetime as dt
-
+    """The stored labelled grain kept current over three monthly runs by keyed merges of the changed months."""
     from churnwise.operators.merge import merge_into
-    from churnwise.sources.publish import fresh_target, read_latest
 
     target = fresh_target(spark, "labelled_grain_store")
     panel = read_panel(spark, root)
     for as_of in (dt.date(2021, 6, 15), dt.date(2021, 7, 15), dt.date(2021, 8, 15)):
-        merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=as_of)), list(GRAIN))
-    merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=dt.date(2021, 8, 15))), list(GRAIN))
+        merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=as_of)), list(GRAIN), by="month")
+    merge_into(spark, target, L.labelled_grain(panel, PanelSpec(as_of=dt.date(2021, 8, 15))), list(GRAIN), by="month")
     return read_latest(spark, target).select(*GRAIN, "arr", "customer_churn", "product_churn",
                                              "customer_or_product_churn")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import features as FT
-from churnwise.operators import labels as L
 from churnwise.operators import panel as P
 from churnwise.operators import segments as SG
 from churnwise.operators import splits as SP
+from churnwise.plans.etl import saved_history
 from churnwise.plans.prep import matrix
 from churnwise.sources.publish import publish, read_latest, table_target
 from churnwise.sources.tables import read_panel, read_profile
@@ -20,9 +20,10 @@ SPLIT = SplitSpec()
 PROFILE = ProfileSpec()
 
 
-def split_rows(panel: DataFrame, spec: PanelSpec = SPEC, split: SplitSpec = SPLIT) -> DataFrame:
+def split_rows(spark: SparkSession, root: str, split: SplitSpec = SPLIT) -> DataFrame:
     """Labelled grain rows with their research split (train, test or out_of_time)."""
-    return SP.research_split(L.labelled_grain(panel, spec), split)
+    rows, _ = saved_history(spark, root)
+    return SP.research_split(rows.select(*GRAIN, "arr", *LABELS), split)
 
 
 def save_stages(rows: DataFrame, target: str) -> int:
@@ -37,7 +38,7 @@ def load_stage(spark: SparkSession, target: str, split: str) -> DataFrame:
 
 def research_split_stages(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled month in train, test or out of time, saved as stages and read back."""
-    rows = split_rows(read_panel(spark, root))
+    rows = split_rows(spark, root)
     target = table_target(spark, root, "research_stages")
     save_stages(rows.select(*GRAIN, "split"), target)
     stages = read_latest(spark, target)
@@ -50,7 +51,7 @@ def research_split_stages(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The split matrix saved as stages partitioned by split; the train stage loaded back."""
-    rows = split_rows(read_panel(spark, root)).select(*GRAIN, "arr", *LABELS, "split")
+    rows = split_rows(spark, root).select(*GRAIN, "arr", *LABELS, "split")
     target = table_target(spark, root, "stages")
     save_stages(rows, target)
     save_stages(rows, target)
@@ -82,13 +83,13 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def last_row_per_parent(spark: SparkSession, root: str) -> DataFrame:
     """Each parent's latest training row."""
-    rows = split_rows(read_panel(spark, root)).filter(F.col("split") == "train")
+    rows = split_rows(spark, root).filter(F.col("split") == "train")
     return SP.last_row_per_parent(rows, [*GRAIN, "arr", TARGET])
 
 
 def stack_splits(spark: SparkSession, root: str) -> DataFrame:
     """Train and test rows stacked with a test flag and their labels."""
-    return SP.stack_splits(split_rows(read_panel(spark, root)))
+    return SP.stack_splits(split_rows(spark, root))
 
 
 def dedupe_grain(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +104,8 @@ def dedupe_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mature(spark: SparkSession, root: str) -> DataFrame:
-    lg = L.labelled_grain(read_panel(spark, root), SPEC)
-    return P.mature_window(lg, SPLIT.start, SPLIT.horizon)
+    rows, newest = saved_history(spark, root)
+    return P.mature_window(rows.select(*GRAIN, "arr", *LABELS), SPLIT.start, SPLIT.horizon, newest)
 
 
 def churn_by_arr_band(spark: SparkSession, root: str) -> DataFrame:
@@ -131,10 +132,8 @@ def churn_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_by_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Share of mature customer-product months churning 3 to 12 months later, by whole years since first seen."""
-    from churnwise.operators.features import with_lifetime
-
-    rows = with_lifetime(L.labelled_history(read_panel(spark, root), SPEC))
-    mature = P.mature_window(rows, SPLIT.start, SPLIT.horizon)
+    rows, newest = saved_history(spark, root)
+    mature = P.mature_window(FT.with_lifetime(rows), SPLIT.start, SPLIT.horizon, newest)
     return mature.groupBy("years_since_first").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("parent_id").alias("n_parents"),
         F.avg(F.col(TARGET).cast("double")).alias("churn_rate"))

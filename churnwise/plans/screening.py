@@ -46,9 +46,10 @@ class Screening:
         return ST.contingency_chi2(self.rows, self.categorical)
 
     def associations(self) -> DataFrame:
+        both = ST.abs_correlations(self.rows, self.categorical + self.numeric)
         return ST.association_table(ST.cramers_v(self.contingency()),
-                                    ST.point_biserial(self.rows, self.categorical, self.numeric),
-                                    ST.pearson_matrix(self.rows, self.numeric))
+                                    ST.point_biserial(both, self.categorical, self.numeric),
+                                    ST.pearson_matrix(both, self.numeric))
 
     def pruned(self) -> DataFrame:
         return ST.prune_correlated(materialise(self.screen()), materialise(self.associations()))
@@ -89,13 +90,13 @@ def cramers_v(spark: SparkSession, root: str) -> DataFrame:
 def point_biserial(spark: SparkSession, root: str) -> DataFrame:
     """|r| of every categorical with every numeric feature."""
     s = Screening(spark, root)
-    return ST.point_biserial(s.rows, s.categorical, s.numeric)
+    return ST.point_biserial(ST.abs_correlations(s.rows, s.categorical + s.numeric), s.categorical, s.numeric)
 
 
 def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
     """|r| of every numeric pair."""
     s = Screening(spark, root)
-    return ST.pearson_matrix(s.rows, s.numeric)
+    return ST.pearson_matrix(ST.abs_correlations(s.rows, s.numeric), s.numeric)
 
 
 def association_table(spark: SparkSession, root: str) -> DataFrame:

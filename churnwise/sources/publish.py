@@ -5,16 +5,22 @@ only then appends one row to ``<target>/_commits``.  Readers take the highest
 committed version, so a write that stops half-way is never visible, earlier
 versions stay readable, and nothing that exists is ever deleted or
 overwritten.  "Replacing" a table is publishing its next version.
+
+A table can also be kept in partition folders (``publish_parts``).  Its
+versions are lists of folders, so a new version writes only the partitions
+that changed and shares all others with the version before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +33,15 @@ _COMMITS = T.StructType([
     T.StructField("run_date", T.DateType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("batch_id", T.LongType(), True),
+    T.StructField("measures", T.StringType(), True),
+    T.StructField("schema", T.StringType(), True),
 ])
 
+# Format name of versions that list partition folders, and the columns of such a list.
+PARTS = "parts"
+_PARTS = T.StructType([T.StructField("value", T.StringType(), False), T.StructField("folder", T.StringType(), False)])
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A log that rows are appended to; empty before its first row.  Any other fault is raised."""
@@ -58,21 +71,26 @@ def latest_commit(spark: SparkSession, target: str) -> dict | None:
 
 
 def commit(spark: SparkSession, target: str, version: int, folder: str, fmt: str,
-           run_date: dt.date | None = None, batch_id: int | None = None) -> None:
+           run_date: dt.date | None = None, batch_id: int | None = None, measures: dict | None = None,
+           schema: T.StructType | None = None) -> None:
     """Append the commit row that makes ``folder`` the given version of ``target``."""
-    row = [(version, folder, fmt, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id)]
+    row = [(version, folder, fmt, run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id,
+            None if measures is None else json.dumps(measures, default=str), None if schema is None else schema.json())]
     append_log(spark, f"{target}/_commits", _COMMITS, row)
 
 
 def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
             options: dict[str, str] | None = None, run_date: dt.date | None = None,
-            batch_id: int | None = None) -> int:
+            batch_id: int | None = None, measures: dict[str, Column] | None = None) -> int:
     """Write ``df`` as the next version of ``target`` and commit it; returns the version.
 
     ``batch_id`` records which stream batch produced the version, so a
     replayed batch can tell that its output is already committed.
+    ``measures`` are aggregates taken while the rows are written, at no
+    further pass; ``measured`` returns them.
     """
     spark = df.sparkSession
+    df, seen = observed(df, measures)
     last = latest_commit(spark, target)
     version = 1 if last is None else last["version"] + 1
     folder = f"{target}/v{version}-{uuid.uuid4().hex[:12]}"
@@ -80,10 +98,63 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    commit(spark, target, version, folder, fmt, run_date, batch_id)
+    commit(spark, target, version, folder, fmt, run_date, batch_id, seen())
+    return version
+
+
+def observed(df: DataFrame, measures: dict[str, Column] | None) -> tuple[DataFrame, Callable[[], dict | None]]:
+    """``df`` with aggregates that its next action fills, and the function that returns them afterwards."""
+    if not measures:
+        return df, lambda: None
+    watch = Observation()
+    return df.observe(watch, *[c.alias(name) for name, c in measures.items()]), lambda: watch.get
+
+
+def measured(spark: SparkSession, target: str) -> dict:
+    """The measures taken while the newest version of ``target`` was written; dates as ISO text."""
+    last = latest_commit(spark, target)
+    return json.loads(last["measures"]) if last and last["measures"] else {}
+
+
+def publish_parts(df: DataFrame, target: str, by: str, replaced: list | None = None,
+                  measures: dict[str, Column] | None = None) -> int:
+    """Publish the next version of a table that has one folder per value of ``by``, a date or whole number.
+
+    Without ``replaced``, ``df`` is the whole table.  With it, ``df`` holds all
+    rows of just those values (a value without rows is emptied), and the new
+    version takes every other folder from the last one, unread.
+    """
+    if not isinstance(df.schema[by].dataType, (T.DateType, T.IntegerType, T.LongType)):
+        raise ValueError(f"partition column {by!r} must be a date or a whole number")
+    spark, schema = df.sparkSession, df.schema
+    last = latest_commit(spark, target)
+    kept = []
+    if last is not None and replaced is not None:
+        if last["format"] != PARTS:
+            raise ValueError(f"{target} is not kept in partition folders")
+        gone = {_NULL_PART if v is None else str(v) for v in replaced}
+        kept = [(r["value"], r["folder"]) for r in _parts(spark, last) if r["value"] not in gone]
+    # Named like a partition, so that folders of several loads read as one dataset.
+    load = f"{target}/load=p{uuid.uuid4().hex[:12]}"
+    df, seen = observed(df, measures)
+    df.write.partitionBy(by).parquet(load)
+    # Lists the files without opening them.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(load)
+    names = files.select(F.element_at(F.split("path", "/"), -2).alias("name")).distinct().collect()
+    written = [r["name"] for r in names if r["name"].startswith(f"{by}=")]
+    parts = kept + [(name.removeprefix(f"{by}="), f"{load}/{name}") for name in written]
+    version = 1 if last is None else last["version"] + 1
+    listing = f"{target}/v{version}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(parts, _PARTS).coalesce(1).write.parquet(listing)
+    commit(spark, target, version, listing, PARTS, measures=seen(), schema=schema)
     return version
 
 
+def _parts(spark: SparkSession, commit: dict) -> list:
+    """Value and folder of every partition of a version: as many rows as partitions."""
+    return spark.read.schema(_PARTS).parquet(commit["folder"]).collect()
+
+
 def read_latest(spark: SparkSession, target: str, schema: T.StructType | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
     """The newest committed version of ``target``."""
@@ -95,6 +166,14 @@ def read_latest(spark: SparkSession, target: str, schema: T.StructType | None =
 
 def read_version(spark: SparkSession, commit: dict, schema: T.StructType | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
+    if commit["format"] == PARTS:
+        known = T.StructType.fromJson(json.loads(commit["schema"]))
+        folders = [r["folder"] for r in _parts(spark, commit)]
+        if not folders:
+            return spark.createDataFrame([], schema or known)
+        base = folders[0].rsplit("/load=", 1)[0]
+        return (spark.read.schema(known).option("basePath", base).parquet(*folders)
+                .select(*(schema or known).fieldNames()))
     reader = spark.read.format(commit["format"]).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.merge import merge_into
 from churnwise.sources import files as IO
-from churnwise.sources.publish import commits, publish, read_latest, read_numbered
+from churnwise.sources.publish import commits, latest_commit, measured, publish, read_latest, read_numbered
 from churnwise.sources.report import read_report, write_report
 from churnwise.sources.tables import PANEL_SCHEMA, normalise_columns
 from churnwise.streaming import bronze as B
@@ -90,6 +90,44 @@ def test_merge_inserts_updates_deletes_once(spark):
     assert sorted(map(tuple, read_latest(spark, target).collect())) == [("a", 1), ("b", 5), ("c", 7)]
 
 
+def test_merge_writes_only_the_months_that_changed(spark):
+    target, key = scratch() + "/m", ["k", "month"]
+    jan, feb, mar = (dt.date(2020, m, 1) for m in (1, 2, 3))
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "k string, month date, v int")
+
+    def folders():
+        return {r["value"]: r["folder"] for r in spark.read.parquet(latest_commit(spark, target)["folder"]).collect()}
+
+    assert merge_into(spark, target, table(("a", jan, 1), ("a", feb, 2), ("b", feb, 3), ("c", None, 4)), key, by="month") == {
+        "insert": 4}
+    before = folders()
+    fresh = [("a", jan, 1), ("a", feb, 2), ("b", feb, 5), ("c", None, 4), ("a", mar, 6)]
+    assert merge_into(spark, target, table(*fresh), key, by="month") == {"update": 1, "insert": 1}
+    after = folders()
+    assert {v for v in after if after[v] != before.get(v)} == {"2020-02-01", "2020-03-01"}
+    got = read_latest(spark, target)
+    assert got.columns == ["k", "month", "v"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(fresh, key=str)
+    assert merge_into(spark, target, table(*fresh[:2]), key, by="month") == {"delete": 3}
+    assert sorted(map(tuple, read_latest(spark, target).collect())) == fresh[:2]
+    assert read_numbered(spark, target, 2).count() == 5
+    assert merge_into(spark, target, table(), key, by="month") == {"delete": 2}
+    assert read_latest(spark, target).count() == 0
+
+
+def test_measures_are_taken_while_writing(spark):
+    target = scratch() + "/t"
+    rows = spark.createDataFrame([(1, dt.date(2020, 5, 1)), (2, dt.date(2021, 2, 1))], "v int, month date")
+    publish(rows, target, measures={"n": F.count(F.lit(1)), "newest": F.max("month")})
+    assert measured(spark, target) == {"n": 2, "newest": "2021-02-01"}
+    publish(rows.limit(0), target, measures={"n": F.count(F.lit(1)), "newest": F.max("month")})
+    assert measured(spark, target) == {"n": 0, "newest": None}
+    publish(rows, target)
+    assert measured(spark, target) == {}
+
+
 def panel_batch(spark, ids, month):
     rows = []
     for i in ids:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnwise.modeling import trials as TR
 from churnwise.modeling.model import cut_back
 from churnwise.operators.drift import drift
-from churnwise.plans import etl, features
+from churnwise.plans import etl, features, research
 from churnwise.sources.publish import read_latest
 from churnwise.sources.tables import read_panel
 from churnwise.streaming import bronze as B
@@ -119,3 +119,12 @@ def test_customer_totals_include_a_product_about_to_lapse(spark, monkeypatch):
     monkeypatch.setattr(features, "read_panel", lambda *_: kept.union(lapsing))
     rows = features.customer_totals_before_blackout(spark, "").collect()
     assert [(r.product_group, r.child_total_arr, r.no_of_product_groups) for r in rows] == [("Payslip Portal", 140.0, 2)]
+
+
+def test_split_jobs_share_rows_saved_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    rows, newest = etl.saved_history(spark, root)
+    again, _ = etl.saved_history(spark, root)
+    assert sorted(rows.inputFiles()) == sorted(again.inputFiles())
+    assert newest == rows.agg(F.max("month")).first()[0]
+    assert not any("revenue_snowball" in f for f in research.split_rows(spark, root).inputFiles())

@@ -3,12 +3,16 @@
 import datetime as dt
 import math
 import random
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.operators import prep as PR
 from churnwise.operators.profiling import approx_profile_columns, profile_columns
+from churnwise.operators.stats import abs_correlations
 
 
 def ranks_within(values, got, target, tol):
@@ -80,3 +84,27 @@ def test_isotonic_matches_pool_adjacent_violators(spark):
     got = {r["score"]: r["prediction"] for r in model.transform(df.select("score").distinct()).collect()}
     want = pav(pts)
     assert got == pytest.approx(want)
+
+
+def test_correlations_of_300_columns_match_single_aggregates(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 300)) + rng.normal(size=(400, 1))
+    x[:, 0] = 0.1
+    x[:, 1] += 1e7
+    frame = pd.DataFrame(x, columns=[f"f{i:03}" for i in range(300)]).astype(object)
+    frame.loc[::7, "f002"], frame.loc[:200, "f003"], frame["f004"] = None, None, None
+    schema = ", ".join(f"{c} double" for c in frame.columns)
+    df = spark.createDataFrame(list(frame.itertuples(index=False, name=None)), schema).repartition(5)
+    got = {(r["feature_a"], r["feature_b"]): r["r"] for r in abs_correlations(df, list(frame.columns)).collect()}
+    assert len(got) == 300 * 299
+    some = [f"f{i:03}" for i in (0, 1, 2, 3, 4, 5, 299)]
+    for a, b in combinations(some, 2):
+        cov, sa, sb = df.agg(F.covar_pop(a, b), F.stddev_pop(a), F.stddev_pop(b)).first()
+        want = abs(cov / (sa * sb)) if cov is not None and sa and sb else None
+        for pair in ((a, b), (b, a)):
+            assert got[pair] == (want if want is None else pytest.approx(want, rel=1e-6)), pair
+
+
+def test_correlations_of_no_rows_are_null(spark):
+    got = abs_correlations(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert sorted(map(tuple, got)) == [("a", "b", None), ("b", "a", None)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from churnwise.modeling.trees import explain
 from churnwise.operators import features as FT
 from churnwise.operators import panel as P
 from churnwise.operators import splits as SP
-from churnwise.operators.consolidate import consolidate
+from churnwise.operators.consolidate import refresh_consolidated
 from churnwise.plans import prep as PP
 from churnwise.session import materialise
-from churnwise.sources.publish import latest_commit, publish, read_latest, table_target
+from churnwise.sources.publish import latest_commit, publish, read_latest, read_version, table_target
 from churnwise.sources.tables import inputs_version, read_panel, read_profile
 from churnwise.spec import GRAIN, TARGET, PanelSpec, ProfileSpec, SplitSpec
 
@@ -305,31 +306,32 @@ LINES = {line: (PanelSpec(division=line), ProfileSpec(division=line)) for line i
 
 
 def consolidate_features(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling matrix of both lines in one published table, tagged by line."""
-    target = table_target(spark, root, "consolidated_features")
-    publish(consolidate({line: PP.matrix(spark, root, *specs) for line, specs in LINES.items()}), target)
-    return read_latest(spark, target)
+    """The modelling matrix of both lines in one published table, tagged by line; rebuilt when the tables change."""
+    state = inputs_version(spark, root, *MODEL_TABLES)
+    return refresh_consolidated(spark, table_target(spark, root, "consolidated_features"), {
+        line: (f"{state} {specs!r}", partial(PP.matrix, spark, root, *specs)) for line, specs in LINES.items()})
 
 
 def consolidate_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Both lines' published predictions, explanations, renewals and features unioned by name, tagged by line.
 
     Each line's published tables are read as they are; a line that has none
-    yet is scored first.  All four consolidated tables are replaced, and the
-    predictions are returned.
+    yet is scored first.  Lines published anew since the last run replace
+    their part of the consolidated tables; the predictions are returned.
     """
     from churnwise.plans.publishing import consolidate_renewals
 
-    tables: dict[str, dict[str, DataFrame]] = {"explanations": {}, "predictions": {}}
     for line, specs in LINES.items():
-        wide, long = (table_target(spark, root, f"{name}_{line}") for name in ("predictions_wide", "explanations_long"))
-        if latest_commit(spark, wide) is None or latest_commit(spark, long) is None:
+        if any(latest_commit(spark, table_target(spark, root, f"{name}_{line}")) is None
+               for name in ("predictions_wide", "explanations_long")):
             publish_scores(spark, root, *specs)
-        tables["predictions"][line] = read_latest(spark, wide)
-        tables["explanations"][line] = read_latest(spark, long)
     consolidate_renewals(spark, root)
     consolidate_features(spark, root)
-    for name, by_line in tables.items():
-        target = table_target(spark, root, f"consolidated_{name}")
-        publish(consolidate(by_line), target)
-    return read_latest(spark, target)
+    _consolidate_published(spark, root, "explanations_long", "consolidated_explanations")
+    return _consolidate_published(spark, root, "predictions_wide", "consolidated_predictions")
+
+
+def _consolidate_published(spark: SparkSession, root: str, name: str, into: str) -> DataFrame:
+    newest = {line: latest_commit(spark, table_target(spark, root, f"{name}_{line}")) for line in LINES}
+    return refresh_consolidated(spark, table_target(spark, root, into), {
+        line: (commit["folder"], partial(read_version, spark, commit)) for line, commit in newest.items()})

@@ -18,6 +18,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -111,22 +112,25 @@ def observed(df: DataFrame, measures: dict[str, Column] | None) -> tuple[DataFra
 
 
 def measured(spark: SparkSession, target: str) -> dict:
-    """The measures taken while the newest version of ``target`` was written; dates as ISO text."""
+    """The measures and notes kept with the newest version of ``target``; dates as ISO text."""
     last = latest_commit(spark, target)
     return json.loads(last["measures"]) if last and last["measures"] else {}
 
 
 def publish_parts(df: DataFrame, target: str, by: str, replaced: list | None = None,
-                  measures: dict[str, Column] | None = None) -> int:
-    """Publish the next version of a table that has one folder per value of ``by``, a date or whole number.
+                  measures: dict[str, Column] | None = None, notes: dict[str, str] | None = None) -> int:
+    """Publish the next version of a table that has one folder per value of ``by``: a date, whole number or text.
 
     Without ``replaced``, ``df`` is the whole table.  With it, ``df`` holds all
     rows of just those values (a value without rows is emptied), and the new
-    version takes every other folder from the last one, unread.
+    version takes every other folder from the last one, unread.  Empty texts
+    fail, as a folder name cannot tell them from NULL.  ``notes`` are kept
+    beside the measures.
     """
-    if not isinstance(df.schema[by].dataType, (T.DateType, T.IntegerType, T.LongType)):
-        raise ValueError(f"partition column {by!r} must be a date or a whole number")
-    spark, schema = df.sparkSession, df.schema
+    kind = df.schema[by].dataType
+    if not isinstance(kind, (T.DateType, T.IntegerType, T.LongType, T.StringType)):
+        raise ValueError(f"partition column {by!r} must be a date, a whole number or text")
+    spark, fields = df.sparkSession, list(df.schema.fields)
     last = latest_commit(spark, target)
     kept = []
     if last is not None and replaced is not None:
@@ -134,19 +138,22 @@ def publish_parts(df: DataFrame, target: str, by: str, replaced: list | None = N
             raise ValueError(f"{target} is not kept in partition folders")
         gone = {_NULL_PART if v is None else str(v) for v in replaced}
         kept = [(r["value"], r["folder"]) for r in _parts(spark, last) if r["value"] not in gone]
+        fields += [f for f in T.StructType.fromJson(json.loads(last["schema"])) if f.name not in df.columns]
     # Named like a partition, so that folders of several loads read as one dataset.
     load = f"{target}/load=p{uuid.uuid4().hex[:12]}"
     df, seen = observed(df, measures)
+    if isinstance(kind, T.StringType):
+        df = df.withColumn(by, F.when(F.col(by) == "", F.raise_error(F.lit(f"empty text in {by}"))).otherwise(F.col(by)))
     df.write.partitionBy(by).parquet(load)
     # Lists the files without opening them.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(load)
     names = files.select(F.element_at(F.split("path", "/"), -2).alias("name")).distinct().collect()
     written = [r["name"] for r in names if r["name"].startswith(f"{by}=")]
-    parts = kept + [(name.removeprefix(f"{by}="), f"{load}/{name}") for name in written]
+    parts = kept + [(unquote(name.removeprefix(f"{by}=")), f"{load}/{name}") for name in written]
     version = 1 if last is None else last["version"] + 1
     listing = f"{target}/v{version}-{uuid.uuid4().hex[:12]}"
     spark.createDataFrame(parts, _PARTS).coalesce(1).write.parquet(listing)
-    commit(spark, target, version, listing, PARTS, measures=seen(), schema=schema)
+    commit(spark, target, version, listing, PARTS, measures={**(notes or {}), **(seen() or {})}, schema=T.StructType(fields))
     return version
 
 

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators.consolidate import refresh_consolidated
 from churnwise.operators.merge import merge_into
 from churnwise.sources import files as IO
 from churnwise.sources.publish import commits, latest_commit, measured, publish, read_latest, read_numbered
@@ -128,6 +129,19 @@ def test_measures_are_taken_while_writing(spark):
     assert measured(spark, target) == {}
 
 
+def test_warehouse_ranges_follow_the_rows(spark):
+    assert IO.even_starts([(m, 10) for m in range(8)], 4) == [2, 4, 6]
+    assert IO.even_starts([(0, 1), (1, 1), (2, 100), (3, 1)], 4) == [2, 3]
+    assert IO.even_starts([], 4) == IO.even_starts([(5, 9)], 4) == []
+    url = f"jdbc:derby:memory:{os.path.basename(scratch()).replace('-', '_')};create=true"
+    rows = [(i, dt.date(2020, 1 + i % 3, 1)) for i in range(30)] + [(i, dt.date(2021, 5, 1)) for i in range(30, 50)] + [(99, None)]
+    IO.write_jdbc(spark.createDataFrame(rows, "v int, month date"), url, "t")
+    back = IO.read_jdbc(spark, url, "t", "month", 4)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    sizes = [r[0] for r in back.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) >= 3 and max(sizes) <= 21
+
+
 def panel_batch(spark, ids, month):
     rows = []
     for i in ids:
@@ -225,6 +239,30 @@ def test_monthly_active_updates_late_months(spark):
     assert (row["arr"], row["n_rows"], row["n_children"]) == (2.0 + 3.0 + 6.0, 3, 2)
 
 
+def test_consolidation_loads_and_writes_only_changed_lines(spark):
+    target, loaded = scratch() + "/both", []
+
+    def source(line, mark, *values, more=""):
+        def load():
+            loaded.append(line)
+            return spark.createDataFrame([(v, "x") for v in values], f"v int, {more or 'w'} string")
+        return mark, load
+
+    def table(frame):
+        return sorted((r["flag"], r["v"]) for r in frame.collect())
+
+    first = refresh_consolidated(spark, target, {"A/B": source("A/B", "1", 1, 2), "C": source("C", "1", 3)})
+    assert first.columns == ["v", "w", "flag"] and table(first) == [("A/B", 1), ("A/B", 2), ("C", 3)]
+    same = refresh_consolidated(spark, target, {"A/B": source("A/B", "1", 8), "C": source("C", "1", 9)})
+    assert table(same) == table(first) and len(commits(spark, target).collect()) == 1
+    loaded.clear()
+    new = refresh_consolidated(spark, target, {"A/B": source("A/B", "2", 5, more="z"), "C": source("C", "1", 9)})
+    assert loaded == ["A/B"] and table(new) == [("A/B", 5), ("C", 3)]
+    assert {(r["flag"], r["w"], r["z"]) for r in new.collect()} == {("A/B", None, "x"), ("C", "x", None)}
+    left = refresh_consolidated(spark, target, {"C": source("C", "1", 9)})
+    assert loaded == ["A/B"] and table(left) == [("C", 3)]
+
+
 def test_consolidate_keeps_all_columns_and_rows(spark):
     from churnwise.operators.consolidate import consolidate
 

@@ -174,10 +174,10 @@ def _rescaled(explained: DataFrame) -> DataFrame:
 
 
 def _long(df: DataFrame, features: list[str], keep: list[str], arrays: list[str]) -> DataFrame:
-    """One row per input row and feature: ``inline`` of an array of structs."""
-    items = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"),
-                         *[F.col(a).alias(a) for a in arrays])
-    return df.select(*keep, F.inline(items))
+    """One row per input row and feature; a row whose array is NULL keeps its features, with NULL values."""
+    items = [F.struct(F.lit(f).alias("feature"), *[F.get(a, F.lit(i)).alias(a) for a in arrays])
+             for i, f in enumerate(features)]
+    return df.select(*keep, F.inline(F.array(*items)))
 
 
 def refresh_scores(spark: SparkSession, root: str, spec: PanelSpec = SPEC,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from churnwise.modeling import tuning as TU
-from churnwise.modeling.boosting import Boosting, boosted_margins, tree_values
+from churnwise.modeling.boosting import Boosting, Forest, boosted_margins, forest_margins, ranking_counts, tree_values
 from churnwise.modeling.selection import STEP_LOG, sequential_selection, stepwise_selection, swap_correlated
 from churnwise.plans import research, selection
 from churnwise.sources.publish import append_log, read_latest, read_log, table_target
@@ -123,6 +123,27 @@ def test_boosting_goes_on_past_bad_rounds():
     assert short <= 5 < kept[20]
 
 
+def test_forests_rank_unseen_rows():
+    rng = np.random.default_rng(7)
+    codes = rng.integers(0, 30, (9, 4000)).astype(np.uint8)
+    positive = codes[0] + codes[1] + rng.normal(0, 5, 4000) > 35
+    fit = np.arange(4000) % 4 > 0
+    aucs = []
+    for trees in (1, 40):
+        margin, grown = forest_margins(codes, positive, np.ones(4000), fit, Forest(trees, depth=6))
+        ordered, pairs = ranking_counts(margin[~fit], positive[~fit])
+        aucs.append(ordered / pairs)
+        assert grown == trees and -0.5 <= margin.min() <= margin.max() <= 0.5
+    assert aucs[1] > max(0.9, aucs[0])
+
+
+def test_every_family_is_compared(spark, data_dir):
+    rows = selection.compare_models(spark, os.path.join(data_dir, "sf0.001"), evals=3).collect()
+    assert [r.family for r in rows] == list(selection.FAMILIES)
+    assert all(0 <= r.validation_auc <= 1 and r.n_trials == 3 for r in rows)
+    assert set(rows[3].best_params) == {"trees", "depth"}
+
+
 def test_swap_accepts_clear_improvements(spark):
     trials, final, best = swap_correlated(spark, stub, ["a", "d"], stub([["a", "d"]])[0][0],
                                           [("d", ["b", "c"]), ("x", ["e"])])

@@ -1,6 +1,7 @@
 """Versioned publication, reports, extracts, CSV quarantine, keyed merge and stream ingestion."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -75,6 +76,15 @@ def test_csv_quarantines_bad_records(spark):
     assert bad.count() == 1
 
 
+def test_csv_files_stay_small(spark):
+    target = scratch() + "/t"
+    IO.write_csv(spark.range(95).coalesce(1).selectExpr("id", "'two\nlines' AS name"), target, rows_per_file=10)
+    files = glob.glob(latest_commit(spark, target)["folder"] + "/*.csv")
+    assert len(files) == 10
+    rows, bad = IO.read_csv(spark, latest_commit(spark, target)["folder"], spark.range(1).selectExpr("id", "'' AS name").schema)
+    assert sorted(map(tuple, rows.collect())) == [(i, "two\nlines") for i in range(95)] and bad.count() == 0
+
+
 def test_name_collisions_fail(spark):
     df = spark.createDataFrame([(1, 2)], "`ARR_vs_LM` int, `arr vs lm` int")
     with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from churnwise.operators import splits as SP
 from churnwise.operators import stats as ST
 from churnwise.operators.features import with_lifetime
 from churnwise.sources.tables import PANEL_SCHEMA
-from churnwise.spec import PanelSpec, SplitSpec
+from churnwise.spec import TARGET, PanelSpec, SplitSpec
 
 
 def panel_rows(spark, rows):
@@ -175,3 +175,11 @@ def test_one_pass_medians_and_bounds_agree(spark):
     medians, bounds = PR.medians_and_bounds(df, ["x", "y"], {"x": 0.1})
     assert medians["x"] == 5.5 and bounds["x"] == [2.0, 9.0]
     assert medians["y"] == PR.exact_medians(df, ["y"]).first()["fill_value"]
+
+
+def test_labelled_grain_needs_one_shuffle(spark, data_dir):
+    from churnwise.operators.labels import labelled_grain
+    from churnwise.sources.tables import read_panel
+
+    plan = labelled_grain(read_panel(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

@@ -177,6 +177,20 @@ def test_one_pass_medians_and_bounds_agree(spark):
     assert medians["y"] == PR.exact_medians(df, ["y"]).first()["fill_value"]
 
 
+def test_ranks_in_long_columns_are_exact(spark):
+    from churnwise.functions.order_stats import kth_smallest
+
+    n = 20_011
+    long = spark.range(n).selectExpr("'spread' AS column_name", "double(id * 7919 % 20011) AS value").unionAll(
+        spark.range(n).selectExpr("'tied'", "IF(id % 10 < 8, 0D, double(id % 10))"))
+    ranks = [0, 1, 2, 77, 78, 79, n // 2, n // 2 + 1, n - 79, n - 1, n, n + 1]
+    targets = spark.createDataFrame([(c, k) for c in ("spread", "tied") for k in ranks], "column_name string, k long")
+    found = {(r["column_name"], r["k"]): r["value"] for r in kth_smallest(long, targets).collect()}
+    tied = sorted(0.0 if i % 10 < 8 else float(i % 10) for i in range(n))
+    inside = [k for k in ranks if 1 <= k <= n]
+    assert found == {**{("spread", k): k - 1.0 for k in inside}, **{("tied", k): tied[k - 1] for k in inside}}
+
+
 def test_labelled_grain_needs_one_shuffle(spark, data_dir):
     from churnwise.operators.labels import labelled_grain
     from churnwise.sources.tables import read_panel

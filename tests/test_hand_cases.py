@@ -177,6 +177,17 @@ def test_one_pass_medians_and_bounds_agree(spark):
     assert medians["y"] == PR.exact_medians(df, ["y"]).first()["fill_value"]
 
 
+def test_roles_without_counting_values(spark):
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1, 0.0, None, nan, "a", "x", None, 5), (1, -0.0, None, nan, "b", "x", "s", 6), (2, None, None, 1.0, None, "x", "s", 7)],
+        "one int, zero double, none double, nan double, three string, same string, industry string, many int")
+    assert PR.few_values(df, df.columns) == {"one": 2, "zero": 2, "none": 1, "nan": 2, "three": 3, "same": 1, "industry": 2,
+                                             "many": 3}
+    for rows in (df, df.limit(0), df.limit(1)):
+        assert PR.column_roles(rows) == {r["column_name"]: r["role"] for r in PR.infer_roles(rows).collect()}
+
+
 def test_ranks_in_long_columns_are_exact(spark):
     from churnwise.functions.order_stats import kth_smallest
 

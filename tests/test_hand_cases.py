@@ -208,3 +208,16 @@ def test_labelled_grain_needs_one_shuffle(spark, data_dir):
 
     plan = labelled_grain(read_panel(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_parents_are_held_out_without_a_join(spark):
+    from churnwise.modeling.selection import parent_split
+
+    rows = spark.range(900).selectExpr("concat('p', id % 150) AS parent_id", f"int(id % 150 < 40) AS {TARGET}",
+                                       "int(id % 150 < 40) AS ever_churned")
+    split = parent_split(rows, seed=2)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    expected = {r["parent_id"]: r["split"] == "test" for r in
+                SP.group_split(rows, SplitSpec(seed=2, test_fraction=0.2), validation=False).collect()}
+    found = split.collect()
+    assert len(found) == 900 and {r["parent_id"]: r["_part"] == "test" for r in found} == expected

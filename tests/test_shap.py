@@ -1,4 +1,4 @@
-"""Tree Shapley values: brute force on small trees, additivity on an MLlib model, rescaling."""
+"""Tree ensembles: Shapley values against brute force and an MLlib model, rescaling, ranking after every round."""
 
 import itertools
 import math
@@ -11,7 +11,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from churnwise.modeling.trees import Tree, expected_log_odds, read_trees, round_log_odds, shap_values
+from churnwise.modeling.boosting import ranking_counts
+from churnwise.modeling.trees import Tree, expected_log_odds, read_trees, round_aucs, round_log_odds, shap_values
 from churnwise.plans.modelling import _rescaled
 
 
@@ -101,3 +102,16 @@ def test_rescaling_example(spark):
     row = _rescaled(df).first()
     assert row["research"] == pytest.approx([-0.3, 0.1])
     assert row["production"] == pytest.approx([0.075, -0.025])
+
+
+@pytest.mark.parametrize("rows_per_band", [70, 100_000])
+def test_ranking_after_every_round_is_exact(spark, rows_per_band):
+    rng = np.random.default_rng(5)
+    trees, x, label = [random_tree(rng, 3, 4) for _ in range(6)], rng.normal(size=(900, 3)), rng.random(900) < 0.3
+    df = spark.createDataFrame([(float(y), *map(float, r)) for y, r in zip(label, x)], "y double, a double, b double, c double")
+    found = {r["round"]: r["auc"] for r in round_aucs(df.repartition(5), trees, ["a", "b", "c"], "y", rows_per_band).collect()}
+    for i, log_odds in enumerate(round_log_odds(trees, x).T, 1):
+        ordered, pairs = ranking_counts(1 / (1 + np.exp(-log_odds)), label)
+        assert found[i] == ordered / pairs
+    one_class = round_aucs(df.where("y = 1"), trees, ["a", "b", "c"], "y", rows_per_band).collect()
+    assert [r["auc"] for r in one_class] == [None] * 6

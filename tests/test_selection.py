@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -110,6 +111,18 @@ def test_trees_take_the_best_split():
         assert weight @ (target - grown) ** 2 == pytest.approx(best)
 
 
+def test_deep_trees_hold_the_cells_of_one_feature_at_a_time():
+    rng = np.random.default_rng(2)
+    codes = rng.integers(0, 200, (40, 4000)).astype(np.uint8)
+    codes[1:] %= 2
+    target = rng.normal(size=4000)
+    tracemalloc.start()
+    grown = tree_values(codes, target, np.ones(4000), np.arange(4000), 14, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32e6 and np.abs(grown - target).mean() < 0.2
+
+
 def test_boosting_goes_on_past_bad_rounds():
     rng = np.random.default_rng(4)
     codes = rng.integers(0, 40, (5, 3000)).astype(np.uint8)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from churnwise.modeling import tuning as TU
-from churnwise.modeling.boosting import Boosting, Forest, boosted_margins, forest_margins, ranking_counts, tree_values
+from churnwise.modeling.boosting import (Boosting, Forest, JointCodes, _distinct, boosted_margins, boosted_tree,
+                                         forest_margins, ranking_counts, tree_values)
 from churnwise.modeling.selection import STEP_LOG, sequential_selection, stepwise_selection, swap_correlated
 from churnwise.plans import research, selection
 from churnwise.sources.publish import append_log, read_latest, read_log, table_target
@@ -111,6 +112,30 @@ def test_trees_take_the_best_split():
         assert weight @ (target - grown) ** 2 == pytest.approx(best)
 
 
+@pytest.mark.parametrize("depth", [1, 4, 9])
+def test_trees_from_shared_codes_equal_plain_ones(depth):
+    rng = np.random.default_rng(depth)
+    codes = np.stack([rng.integers(0, bins, 3000) for bins in (40, 2, 2, 3, 25, 2)]).astype(np.uint8)
+    target, weight = rng.normal(size=3000), np.where(rng.random(3000) < 0.1, 12.0, 1.0)
+    joint = JointCodes(codes)
+    assert len(joint.groups) < len(codes)
+    plain = tree_values(codes, target, weight, np.arange(2000), depth, 40)
+    assert boosted_tree(joint, 2000, target, weight, depth) == pytest.approx(plain, abs=1e-5)
+
+
+def test_merged_equal_rows_learn_like_single_ones():
+    rng = np.random.default_rng(5)
+    codes = np.stack([rng.integers(0, 12, 4000), rng.integers(0, 3, 4000)]).astype(np.uint8)
+    positive = codes[0] + 3 * codes[1] + rng.normal(0, 4, 4000) > 10
+    fit, stops, weight = np.ones(4000, bool), np.arange(4000) % 5 == 0, np.where(positive, 12.0, 1.0)
+    merged, marks, weights, copies = _distinct(codes, (positive, stops, fit), weight)
+    assert len(copies) <= 144 and copies.sum() == 4000
+    single, rounds = boosted_margins(codes, positive, weight, fit, stops, Boosting(depth=3))
+    few, same = boosted_margins(merged, marks[0], weights, marks[2], marks[1], Boosting(depth=3), copies)
+    assert rounds == same
+    assert ranking_counts(few, marks[0], copies) == ranking_counts(single, positive)
+
+
 def test_deep_trees_hold_the_cells_of_one_feature_at_a_time():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 200, (40, 4000)).astype(np.uint8)

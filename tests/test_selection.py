@@ -6,9 +6,10 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.modeling import tuning as TU
-from churnwise.modeling.boosting import (Boosting, Forest, JointCodes, _distinct, boosted_margins, boosted_tree,
+from churnwise.modeling.boosting import (Boosting, Forest, JointCodes, TrialTable, _distinct, boosted_margins, boosted_tree,
                                          forest_margins, ranking_counts, tree_values)
 from churnwise.modeling.selection import STEP_LOG, sequential_selection, stepwise_selection, swap_correlated
 from churnwise.plans import research, selection
@@ -136,6 +137,14 @@ def test_merged_equal_rows_learn_like_single_ones():
     assert ranking_counts(few, marks[0], copies) == ranking_counts(single, positive)
 
 
+def test_every_block_is_a_task_of_its_own(spark):
+    rows = spark.range(1200).selectExpr(
+        "'f' product_family", "'g' product_group", "cast(id as string) parent_id", "cast(id as string) child_id",
+        "date'2020-01-01' month", "cast(id % 2 as double) _label", "1D _weight", "cast(id % 7 as double) prep_x")
+    blocks = TrialTable(rows, ["x"], F.lit(0), rows_per_block=100).blocks
+    assert blocks.rdd.mapPartitions(lambda part: [len(list(part))]).collect() == [1] * 12
+
+
 def test_deep_trees_hold_the_cells_of_one_feature_at_a_time():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 200, (40, 4000)).astype(np.uint8)
